@@ -126,17 +126,22 @@ def churn_order_fact(orders: DataFrame, items: DataFrame, payments: DataFrame, r
     )
 
 
-def churn_customer_metrics(fact: DataFrame, anchor: DataFrame) -> DataFrame:
+def churn_customer_metrics(fact: DataFrame, anchor: DataFrame, *, fanout: bool = True) -> DataFrame:
     """Aggregate the weighted order fact to one row per customer_id.
 
     ``anchor`` is a one-row table with the timestamp column ``anchor`` that
     recency is measured from.  Means are exact ratios of weighted sums to
-    weighted non-NULL counts; money stays decimal until the end.
+    weighted non-NULL counts; money stays decimal until the end.  With
+    ``fanout=False`` every child row counts once and the delivery delay is a
+    mean over orders.
     """
-    w_items = F.col("copies") * F.col("P") * F.col("R")
-    w_pay = F.col("copies") * F.col("I") * F.col("R")
-    w_rev = F.col("copies") * F.col("I") * F.col("P")
-    w_all = F.col("copies") * F.col("I") * F.col("P") * F.col("R")
+    if fanout:
+        w_items = F.col("copies") * F.col("P") * F.col("R")
+        w_pay = F.col("copies") * F.col("I") * F.col("R")
+        w_rev = F.col("copies") * F.col("I") * F.col("P")
+        w_all = F.col("copies") * F.col("I") * F.col("P") * F.col("R")
+    else:
+        w_items = w_pay = w_rev = w_all = F.lit(1).cast("bigint")
     agg = fact.groupBy("customer_id").agg(
         F.max("order_purchase_timestamp").alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),

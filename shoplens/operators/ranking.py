@@ -106,14 +106,23 @@ def number_rows(
     return Ordered(out.select(*keep), seen)
 
 
-def value_ranks(df: DataFrame, value: str, *, descending: bool = False, partitions: int | None = None) -> Ordered:
+def value_ranks(
+    df: DataFrame,
+    value: str,
+    *,
+    descending: bool = False,
+    weight: str | None = None,
+    partitions: int | None = None,
+) -> Ordered:
     """Per distinct value: ``rows`` with that value and ``min_rank``, the lowest 1-based rank it gets.
 
-    Equal values share the rank of their first row (SQL ``RANK``).  The
-    histogram is built with a partial aggregate, so a value held by a third of
-    all rows costs no more than any other.
+    Equal values share the rank of their first row (SQL ``RANK``).  With
+    ``weight`` each row stands for that many rows.  The histogram is built
+    with a partial aggregate, so a value held by a third of all rows costs no
+    more than any other.
     """
-    hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("rows"))
+    count = F.sum(F.col(weight).cast("bigint")) if weight else F.count(F.lit(1))
+    hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(count.alias("rows")).where(F.col("rows") > 0)
     key = F.col(value).desc() if descending else F.col(value).asc()
     ordered = number_rows(hist, [key], rn="_value_pos", running=[("rows", "_cum_rows")], partitions=partitions)
     ranks = ordered.df.select(value, "rows", (F.col("_cum_rows") - F.col("rows") + F.lit(1)).alias("min_rank"))
@@ -129,13 +138,14 @@ def attach_min_rank(df: DataFrame, value: str, out: str, *, descending: bool = F
     return df.join(lookup, value, "left")
 
 
-def exact_median(df: DataFrame, value: str) -> DataFrame:
+def exact_median(df: DataFrame, value: str, weight: str | None = None) -> DataFrame:
     """One row with ``median``: the middle non-NULL value, or the mean of the two middle ones.
 
     Works from the value histogram and running counts, so no task ever holds
     all values; money stays exact as decimals until the final division.
+    ``weight`` makes each row count that many times.
     """
-    ranks = value_ranks(df, value)
+    ranks = value_ranks(df, value, weight=weight)
     hist = ranks.df
     n = hist.agg(F.sum("rows").alias("n"))
     covered = hist.crossJoin(F.broadcast(n)).select(

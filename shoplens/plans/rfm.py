@@ -574,13 +574,13 @@ FROM rfm
 """
 
 RFM_METRIC_STATS_SQL = RFM_RESULTS_SQL + """
-SELECT 'recency' AS metric, avg(recency) AS mean_value, CAST(median(recency) AS DOUBLE) AS median_value,
+SELECT 'recency' AS metric, avg(recency) AS mean_value, median(CAST(recency AS DOUBLE)) AS median_value,
        CAST(min(recency) AS DOUBLE) AS min_value, CAST(max(recency) AS DOUBLE) AS max_value, stddev_samp(recency) AS std_value FROM rfm
 UNION ALL
-SELECT 'frequency', avg(frequency), CAST(median(frequency) AS DOUBLE), CAST(min(frequency) AS DOUBLE),
+SELECT 'frequency', avg(frequency), median(CAST(frequency AS DOUBLE)), CAST(min(frequency) AS DOUBLE),
        CAST(max(frequency) AS DOUBLE), stddev_samp(frequency) FROM rfm
 UNION ALL
-SELECT 'monetary', CAST(sum(monetary) AS DOUBLE) / count(*), CAST(median(monetary) AS DOUBLE), CAST(min(monetary) AS DOUBLE),
+SELECT 'monetary', CAST(sum(monetary) AS DOUBLE) / count(*), median(CAST(monetary AS DOUBLE)), CAST(min(monetary) AS DOUBLE),
        CAST(max(monetary) AS DOUBLE), stddev_samp(CAST(monetary AS DOUBLE)) FROM rfm
 """
 
