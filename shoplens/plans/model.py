@@ -34,8 +34,11 @@ from shoplens.plans import churn, evaluation, retention
 from shoplens.session import scratch_path, shared_dir
 
 INPUTS = churn.MODEL_INPUTS
+AS_DOUBLE = tuple(f"{c}_input" for c in INPUTS)
 FILLED = tuple(f"{c}_filled" for c in INPUTS)
 SCALED = tuple(f"{c}_scaled" for c in INPUTS)
+# Bumped whenever the saved pipeline's stages change, so older saved models are not reused.
+PIPELINE_LAYOUT = 2
 
 
 @dataclass(frozen=True)
@@ -113,8 +116,10 @@ def fit_preparation(features: DataFrame, split: DataFrame) -> PipelineModel:
     Both are stored as pipeline stages so a saved model carries them.  A
     constant column is scaled by 1.
     """
-    imputer = Imputer(strategy="mean", inputCols=list(INPUTS), outputCols=list(FILLED)).fit(features)
-    train = imputer.transform(split.where(F.col("split") == F.lit("train")))
+    casts = ", ".join(f"CAST({c} AS DOUBLE) AS {d}" for c, d in zip(INPUTS, AS_DOUBLE))
+    to_double = SQLTransformer(statement=f"SELECT *, {casts} FROM __THIS__")
+    imputer = Imputer(strategy="mean", inputCols=list(AS_DOUBLE), outputCols=list(FILLED)).fit(to_double.transform(features))
+    train = imputer.transform(to_double.transform(split.where(F.col("split") == F.lit("train"))))
     stats = train.agg(
         *[F.avg(c).alias(f"m{i}") for i, c in enumerate(FILLED)],
         *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(FILLED)],
@@ -123,10 +128,11 @@ def fit_preparation(features: DataFrame, split: DataFrame) -> PipelineModel:
     for i, (filled, scaled) in enumerate(zip(FILLED, SCALED)):
         mean = float(stats[f"m{i}"] or 0.0)
         std = float(stats[f"s{i}"] or 0.0)
-        terms.append(f"({filled} - ({mean!r})) / ({(std if std > 0 else 1.0)!r}) AS {scaled}")
+        scale = std if std > 0 else 1.0
+        terms.append(f"({filled} - CAST('{mean!r}' AS DOUBLE)) / CAST('{scale!r}' AS DOUBLE) AS {scaled}")
     scaler = SQLTransformer(statement=f"SELECT *, {', '.join(terms)} FROM __THIS__")
     assembler = VectorAssembler(inputCols=list(SCALED), outputCol="features")
-    return PipelineModel(stages=[imputer, scaler, assembler])
+    return PipelineModel(stages=[to_double, imputer, scaler, assembler])
 
 
 def scaled_features(features: DataFrame, split: DataFrame) -> DataFrame:
@@ -181,7 +187,7 @@ def _fingerprint(features: DataFrame, params: BoostParams) -> str:
     """A digest of the feature rows and parameters, so a saved model is reused only for the same input."""
     cols = [F.col(c) for c in features.columns]
     digest = features.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*cols).cast("decimal(38,0)"))).collect()[0]
-    text = f"{digest[0]}|{digest[1]}|{sorted(asdict(params).items())}"
+    text = f"{PIPELINE_LAYOUT}|{digest[0]}|{digest[1]}|{sorted(asdict(params).items())}"
     return hashlib.sha256(text.encode()).hexdigest()[:20]
 
 

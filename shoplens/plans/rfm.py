@@ -632,3 +632,51 @@ SELECT (SELECT max(order_purchase_timestamp) + INTERVAL 1 DAY FROM customer_orde
         WHERE order_status = 'delivered' AND EXISTS (SELECT 1 FROM order_items i WHERE i.order_id = o.order_id)) AS rfm_anchor,
        (SELECT max(order_purchase_timestamp) FROM customer_orders) AS churn_anchor
 """
+
+RFM_SCORES_EQUAL_TIES_SQL = (
+    RFM_RESULTS_SQL.replace("row_number() OVER (ORDER BY frequency, customer_id) AS f_pos", "rank() OVER (ORDER BY frequency) AS f_pos")
+    .replace("row_number() OVER (ORDER BY monetary, customer_id) AS m_pos", "rank() OVER (ORDER BY monetary) AS m_pos")
+    + """
+SELECT customer_id, recency, frequency, CAST(monetary AS DOUBLE) AS monetary, R_score, F_score, M_score, RFM_Score, Segment FROM rfm
+"""
+)
+
+
+def _snapshot_sql(before: str) -> str:
+    return RFM_RESULTS_SQL.replace(
+        "FROM customer_orders o\n",
+        f"FROM (SELECT * FROM customer_orders WHERE order_purchase_timestamp < TIMESTAMP '{before}') o\n",
+    ) + "SELECT customer_id, Segment FROM rfm"
+
+
+RFM_SEGMENT_MIGRATION_SQL = f"""
+WITH a AS ({_snapshot_sql("2022-12-01 00:00:00")}),
+b AS ({_snapshot_sql("2023-06-01 00:00:00")})
+SELECT coalesce(a.Segment, 'None') AS from_segment, b.Segment AS to_segment, count(*) AS customers
+FROM b LEFT JOIN a USING (customer_id) GROUP BY ALL
+"""
+
+RFM_SEGMENTATION_BY_PERSON_SQL = (
+    """
+WITH person AS (SELECT customer_id, min(customer_unique_id) AS pid FROM customers GROUP BY customer_id),
+o AS (SELECT DISTINCT order_id, customer_id, order_purchase_timestamp FROM customer_orders WHERE order_status = 'delivered'),
+i AS (SELECT DISTINCT * FROM order_items),
+r AS (SELECT DISTINCT * FROM order_reviews),
+ov AS (SELECT order_id, sum(CAST(price AS DECIMAL(18,2)) + CAST(freight_value AS DECIMAL(18,2))) AS v FROM i GROUP BY order_id),
+orv AS (SELECT order_id, sum(review_score) AS ss, count(review_score) AS sn FROM r GROUP BY order_id),
+po AS (SELECT o.*, person.pid, ov.v, orv.ss, orv.sn FROM o JOIN ov USING (order_id) JOIN person USING (customer_id) LEFT JOIN orv USING (order_id)),
+anchor AS (SELECT max(order_purchase_timestamp) + INTERVAL 1 DAY AS a FROM po),
+m AS (
+  SELECT pid AS customer_id,
+         CAST(floor((epoch_us((SELECT a FROM anchor)) - epoch_us(max(order_purchase_timestamp))) / 86400000000.0) AS BIGINT) AS recency,
+         count(*) AS frequency, coalesce(sum(v), 0) AS monetary, sum(ss) / nullif(sum(sn), 0) AS avg_rating
+  FROM po GROUP BY pid
+),
+st AS (SELECT NULL::VARCHAR AS customer_id, NULL::VARCHAR AS customer_state WHERE false),
+"""
+    + RFM_RESULTS_SQL.split("st AS (SELECT customer_id, min(customer_state) AS customer_state FROM customers GROUP BY customer_id),\n", 1)[1]
+    + """
+SELECT customer_id AS customer_unique_id, recency, frequency, CAST(monetary AS DOUBLE) AS monetary, avg_rating,
+       R_score, F_score, M_score, Segment FROM rfm
+"""
+)
