@@ -132,3 +132,31 @@ def spend_tier(m: str | Column = "monetary_value") -> Column:
 
 def to_double(c: str | Column) -> Column:
     return col(c).cast("double")
+
+
+def coerce_numeric(df, columns):
+    """Cast text columns to numbers; unparsable text becomes NULL instead of failing (ANSI-safe)."""
+    cols = set(columns)
+    return df.select(*[F.col(c).try_cast("double").alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def parse_timestamps(df, columns):
+    """Parse text columns as timestamps without a time zone; bad text is an error under ANSI mode."""
+    cols = set(columns)
+    return df.select(*[F.col(c).cast("timestamp_ntz").alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def date_parts(df, column: str = "order_purchase_timestamp"):
+    """Add the calendar year, month and date of a timestamp column."""
+    ts = F.col(column)
+    return df.withColumn("year", F.year(ts)).withColumn("month", F.month(ts)).withColumn("date", F.to_date(ts))
+
+
+def filter_above(df, column: str, bound: float):
+    """Rows whose column is strictly above ``bound`` (NULL never passes)."""
+    return df.where(F.col(column) > F.lit(bound))
+
+
+def cohort_slice(df, column: str, label: str):
+    """Rows of one segment, risk band or spend tier."""
+    return df.where(F.col(column) == F.lit(label))

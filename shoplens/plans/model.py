@@ -191,6 +191,17 @@ def _fingerprint(features: DataFrame, params: BoostParams) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:20]
 
 
+# Loaded pipelines by saved path; a saved model folder never changes, so reuse is safe.
+_LOADED: dict[str, PipelineModel] = {}
+
+
+def load_pipeline(path: str) -> PipelineModel:
+    """Load a saved pipeline once per process."""
+    if path not in _LOADED:
+        _LOADED[path] = PipelineModel.load(path)
+    return _LOADED[path]
+
+
 @dataclass
 class TrainedModel:
     model: PipelineModel
@@ -207,7 +218,7 @@ def trained_model(spark: SparkSession, features: DataFrame, params: BoostParams
     path = os.path.join(base, "models", f"churn-{_fingerprint(features, params)}") if "://" not in base else f"{base.rstrip('/')}/models/churn-{_fingerprint(features, params)}"
     model_path, split_path = f"{path}/pipeline", f"{path}/split"
     try:
-        model = PipelineModel.load(model_path)
+        model = load_pipeline(model_path)
         split = spark.read.parquet(split_path)
         return TrainedModel(model, split, path)
     except Exception:
@@ -215,7 +226,7 @@ def trained_model(spark: SparkSession, features: DataFrame, params: BoostParams
     model, split = train(features, params)
     split.write.mode("overwrite").parquet(split_path)
     model.write().overwrite().save(model_path)
-    return TrainedModel(PipelineModel.load(model_path), spark.read.parquet(split_path), path)
+    return TrainedModel(load_pipeline(model_path), spark.read.parquet(split_path), path)
 
 
 def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
@@ -285,7 +296,7 @@ def churn_model_training(spark: SparkSession, folder: str, out_dir: str | None =
     """
     out_dir = out_dir or scratch_path(spark, "churn-model")
     features, tm = _model_for(spark, folder)
-    scored = score(tm.model, features)
+    scored = score(tm.model, features).checkpoint(eager=True)
     with_split = scored.join(tm.split.select("customer_id", "split"), "customer_id")
     holdout_metrics(with_split).write.mode("overwrite").parquet(os.path.join(out_dir, "evaluation"))
     spark.createDataFrame(feature_importance(tm.model), "feature STRING, importance DOUBLE").write.mode(
@@ -299,7 +310,7 @@ def churn_model_training(spark: SparkSession, folder: str, out_dir: str | None =
 def churn_holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     features, tm = _model_for(spark, folder)
     scored = score(tm.model, features).join(tm.split.select("customer_id", "split"), "customer_id")
-    return holdout_metrics(scored)
+    return holdout_metrics(scored.checkpoint(eager=True))
 
 
 def churn_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,14 +323,14 @@ def churn_batch_scoring(spark: SparkSession, folder: str, model_path: str | None
     features = churn.features_from(spark, folder)
     if model_path is None:
         model_path = trained_model(spark, features.checkpoint(eager=True)).path
-    model = PipelineModel.load(f"{model_path}/pipeline")
+    model = load_pipeline(f"{model_path}/pipeline")
     return score(model, features).select("customer_id", "churn_probability", "churn_risk")
 
 
 def retention_roi_report(spark: SparkSession, folder: str) -> DataFrame:
     """The retention economics run on the trained model's scores, as one long report table."""
     features, tm = _model_for(spark, folder)
-    return retention.retention_report(score(tm.model, features))
+    return retention.retention_report(score(tm.model, features).checkpoint(eager=True))
 
 
 # ---------------------------------------------------------------- model selection
@@ -389,7 +400,7 @@ def compare_models(features: DataFrame, params: BoostParams = BoostParams(), tra
     candidates = {
         "logistic_regression": LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=100),
         "random_forest": RandomForestClassifier(
-            featuresCol="features", labelCol="label", weightCol="weight", numTrees=200, maxDepth=6, seed=params.seed
+            featuresCol="features", labelCol="label", weightCol="weight", numTrees=100, maxDepth=6, seed=params.seed
         ),
     }
     fitted = {name: est.fit(train_rows) for name, est in candidates.items()}

@@ -12,6 +12,7 @@ otherwise; "delivered" means the exact status text ``delivered``.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -521,10 +522,16 @@ def exploratory_kpi_report(spark: SparkSession, folder: str, out_dir: str | None
         "top_categories": top_categories(t.order_items, t.products),
         "top_installments": top_installments(t.order_payments),
     }
-    for name, df in reports.items():
-        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, name))
     path = os.path.join(out_dir, "kpi_summary")
-    kpi_summary(t).write.mode("overwrite").parquet(path)
+    reports["kpi_summary"] = kpi_summary(t)
+
+    def write(item):
+        name, df = item
+        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, name))
+
+    # The reports are independent small jobs; submitting them together keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(write, reports.items()))
     return spark.read.parquet(path)
 
 

@@ -15,6 +15,7 @@ only in the returned columns.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -96,8 +97,7 @@ def score(metrics: DataFrame, key: str = "customer_id", *, equal_ties: bool = Fa
     frequency (resp. spend) with ties broken by ``key``; with ``equal_ties``
     equal values share the lowest rank instead, so they always score alike.
     """
-    base = metrics.checkpoint(eager=True)
-    by_freq = number_rows(base, [F.col("frequency").asc(), F.col(key).asc()], rn="_f_pos")
+    by_freq = number_rows(metrics, [F.col("frequency").asc(), F.col(key).asc()], rn="_f_pos")
     n = by_freq.rows
     by_spend = number_rows(by_freq.df, [F.col("monetary").asc(), F.col(key).asc()], rn="_m_pos")
     ranked = attach_min_rank(by_spend.df, "recency", "_r_rank")
@@ -127,17 +127,22 @@ def _public(scored: DataFrame) -> DataFrame:
     return scored.select(*[F.col(c).cast("double").alias(c) if c == "monetary" else F.col(c) for c in RESULT_COLUMNS])
 
 
+def customer_metrics(spark: SparkSession, folder: str, *, before: str | None = None) -> DataFrame:
+    """Per-customer RFM metrics (before scoring) for the tables in ``folder``."""
+    t = Tables(spark, folder)
+    orders = t.customer_orders
+    if before is not None:
+        orders = orders.where(F.col("order_purchase_timestamp") < F.lit(before).cast("timestamp_ntz"))
+    return rfm_metrics(orders, t.order_items, t.order_reviews, t.customers)
+
+
 def scored_customers(spark: SparkSession, folder: str, *, before: str | None = None) -> DataFrame:
     """The scored RFM customer table (monetary kept decimal) for the tables in ``folder``.
 
     ``before`` limits the orders to those purchased strictly before that
     timestamp, giving the segmentation as it stood at that date.
     """
-    t = Tables(spark, folder)
-    orders = t.customer_orders
-    if before is not None:
-        orders = orders.where(F.col("order_purchase_timestamp") < F.lit(before).cast("timestamp_ntz"))
-    return score(rfm_metrics(orders, t.order_items, t.order_reviews, t.customers))
+    return score(customer_metrics(spark, folder, before=before))
 
 
 # ---------------------------------------------------------------- reports over scored customers
@@ -237,11 +242,13 @@ def rfm_metric_stats(scored: DataFrame) -> DataFrame:
             for c in ("recency", "frequency", "monetary")
         ]
     )
-    medians = (
-        exact_median(scored, "recency").select(F.col("median").alias("m_recency"))
-        .crossJoin(exact_median(scored, "frequency").select(F.col("median").alias("m_frequency")))
-        .crossJoin(exact_median(scored, "monetary").select(F.col("median").alias("m_monetary")))
+    # Recency (days within the data's time span) and frequency have few distinct values, so
+    # Spark's exact median, which keeps one counter per distinct value, stays small; spend is
+    # near-unique per customer and uses the distributed exact median instead.
+    small = scored.agg(
+        F.median("recency").cast("double").alias("m_recency"), F.median("frequency").cast("double").alias("m_frequency")
     )
+    medians = small.crossJoin(exact_median(scored, "monetary").select(F.col("median").alias("m_monetary")))
     rows = base.crossJoin(medians)
     parts = [
         rows.select(
@@ -348,9 +355,9 @@ def rfm_segmentation(spark: SparkSession, folder: str, out_dir: str | None = Non
     return write_rfm_outputs(scored_customers(spark, folder), out_dir).results
 
 
-def _report(fn):
+def _report(fn, needs_scores: bool = True):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(scored_customers(spark, folder))
+        return fn(scored_customers(spark, folder) if needs_scores else customer_metrics(spark, folder))
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
@@ -361,9 +368,9 @@ segment_summary_job = _report(segment_summary)
 segment_detail_job = _report(segment_detail)
 segment_actions_job = _report(segment_actions)
 rfm_control_totals_job = _report(rfm_control_totals)
-rfm_metric_stats_job = _report(rfm_metric_stats)
-cumulative_revenue_curve_job = _report(cumulative_revenue_curve)
-pareto_revenue_share_job = _report(pareto_revenue_share)
+rfm_metric_stats_job = _report(rfm_metric_stats, needs_scores=False)
+cumulative_revenue_curve_job = _report(cumulative_revenue_curve, needs_scores=False)
+pareto_revenue_share_job = _report(pareto_revenue_share, needs_scores=False)
 segment_top_states_job = _report(segment_top_states)
 segment_members_job = _report(segment_members)
 
@@ -382,8 +389,12 @@ def rfm_segment_migration(
     spark: SparkSession, folder: str, first: str = "2022-12-01 00:00:00", second: str = "2023-06-01 00:00:00"
 ) -> DataFrame:
     """Customers per (segment at the first date, segment at the second date); 'None' if new."""
-    a = scored_customers(spark, folder, before=first).select("customer_id", F.col("Segment").alias("from_segment"))
-    b = scored_customers(spark, folder, before=second).select("customer_id", F.col("Segment").alias("to_segment"))
+    # The two snapshots are independent Spark jobs; score them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        first_job = pool.submit(scored_customers, spark, folder, before=first)
+        second_job = pool.submit(scored_customers, spark, folder, before=second)
+        a = first_job.result().select("customer_id", F.col("Segment").alias("from_segment"))
+        b = second_job.result().select("customer_id", F.col("Segment").alias("to_segment"))
     moved = b.join(a, "customer_id", "left").select(
         F.coalesce(F.col("from_segment"), F.lit("None")).alias("from_segment"), "to_segment"
     )

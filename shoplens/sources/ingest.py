@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -107,14 +108,18 @@ def load_table(spark: SparkSession, src: Source, namespace: str, location: str)
         return (src.name, "failed", 0, 0, message[:500])
 
 
-def bulk_ingest(spark: SparkSession, sources: Iterable[Source], namespace: str, location: str | None = None) -> DataFrame:
+def bulk_ingest(
+    spark: SparkSession, sources: Iterable[Source], namespace: str, location: str | None = None, parallel: int = 4
+) -> DataFrame:
     """Load every source into catalog tables of ``namespace``; returns the per-table audit.
 
-    Tables load one after another, each as a distributed read and write; a
-    failure is recorded and the rest continue.
+    Each table is a distributed read and write; tables are submitted
+    together (``parallel`` at a time) so small tables do not wait for large
+    ones.  A failure is recorded and the rest continue.
     """
     location = ensure_namespace(spark, namespace, location)
-    audit = [load_table(spark, src, namespace, location) for src in sources]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        audit = list(pool.map(lambda src: load_table(spark, src, namespace, location), list(sources)))
     return spark.createDataFrame(audit, AUDIT_SCHEMA)
 
 
