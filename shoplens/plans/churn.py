@@ -115,6 +115,22 @@ def build_feature_table(spark: SparkSession, folder: str, out_dir: str | None =
     return written, class_distribution(written)
 
 
+def churn_by_state(features: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state (NULL for accounts without one): accounts, churned accounts and churn rate."""
+    states = customers.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state"))
+    per = features.join(states, "customer_id", "left").groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("churn").cast("bigint").alias("churned")
+    )
+    return per.select(
+        "customer_state", F.col("customers").cast("bigint"), "churned", pct(F.col("churned"), F.col("customers")).alias("churn_pct")
+    ).orderBy(F.col("customer_state").asc_nulls_last())
+
+
+def churn_rate_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn rate of accounts per customer state, for regional retention planning."""
+    return churn_by_state(features_from(spark, folder), Tables(spark, folder).customers)
+
+
 def churn_feature_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and write the churn feature table; returns the written rows."""
     features, _ = build_feature_table(spark, folder)
@@ -218,3 +234,10 @@ CHURN_FEATURES_AS_OF_SQL = (
 SELECT *, CAST(CASE WHEN recency_days > 180 THEN 1 ELSE 0 END AS INTEGER) AS churn FROM features
 """
 )
+
+CHURN_RATE_BY_STATE_SQL = """
+WITH labelled AS (""" + CHURN_FEATURE_BUILD_SQL + """),
+st AS (SELECT customer_id, min(customer_state) AS customer_state FROM customers GROUP BY customer_id)
+SELECT st.customer_state, count(*) AS customers, CAST(sum(churn) AS BIGINT) AS churned, sum(churn) * 100.0 / count(*) AS churn_pct
+FROM labelled LEFT JOIN st USING (customer_id) GROUP BY st.customer_state
+"""

@@ -317,6 +317,18 @@ def segment_top_states(scored: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def segment_state_labels(scored: DataFrame, k: int = 3) -> DataFrame:
+    """Per named segment, its top k states as one display line, e.g. 'AB(120), CD(80), EF(50)'."""
+    top = segment_top_states(scored, k)
+    entries = F.struct(F.col("state_rank"), F.format_string("%s(%d)", F.col("customer_state"), F.col("customer_count")).alias("t"))
+    return (
+        top.groupBy("Segment")
+        .agg(F.sort_array(F.collect_list(entries)).alias("_e"))
+        .select("Segment", F.array_join(F.transform("_e", lambda e: e["t"]), ", ").alias("top_states"))
+        .orderBy("Segment")
+    )
+
+
 def segment_members(scored: DataFrame, segment: str = "At Risk") -> DataFrame:
     """The customers of one segment, for a campaign list."""
     cols = ["customer_id", "customer_state", "recency", "frequency", "monetary", "avg_rating", "R_score", "F_score", "M_score"]
@@ -373,6 +385,7 @@ cumulative_revenue_curve_job = _report(cumulative_revenue_curve, needs_scores=Fa
 pareto_revenue_share_job = _report(pareto_revenue_share, needs_scores=False)
 segment_top_states_job = _report(segment_top_states)
 segment_members_job = _report(segment_members)
+segment_state_labels_job = _report(segment_state_labels)
 
 
 def rfm_scores_equal_ties(spark: SparkSession, folder: str) -> DataFrame:
@@ -691,3 +704,8 @@ SELECT customer_id AS customer_unique_id, recency, frequency, CAST(monetary AS D
        R_score, F_score, M_score, Segment FROM rfm
 """
 )
+
+SEGMENT_STATE_LABELS_SQL = SEGMENT_TOP_STATES_SQL.replace(
+    "SELECT Segment, CAST(state_rank AS INTEGER) AS state_rank, customer_state, customer_count FROM (",
+    "SELECT Segment, string_agg(customer_state || '(' || customer_count || ')', ', ' ORDER BY state_rank) AS top_states FROM (",
+).replace(") WHERE state_rank <= 3", ") WHERE state_rank <= 3 GROUP BY Segment")
