@@ -39,12 +39,19 @@ ORDER_COLUMNS = (
 def distinct_orders(orders: DataFrame, columns: tuple[str, ...] = ORDER_COLUMNS) -> DataFrame:
     """One row per order_id with ``copies``, the number of repeated export rows.
 
-    Rows sharing an order_id are copies of each other, so any of them gives
-    the order's columns.
+    Rows sharing an order_id are copies of each other, so grouping on the key
+    and all kept columns yields one row per order.  The rows are first
+    hash-partitioned on order_id alone: the grouping then needs no further
+    shuffle, runs as a hash aggregate (only a count is kept per group, no
+    string buffers), and the joins on order_id that follow reuse the same
+    partitioning.
     """
     present = [c for c in columns if c in orders.columns]
-    return orders.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("copies"), *[F.first(c, ignorenulls=True).alias(c) for c in present]
+    return (
+        orders.select("order_id", *present)
+        .repartition("order_id")
+        .groupBy("order_id", *present)
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
 
 
@@ -126,11 +133,12 @@ def churn_order_fact(orders: DataFrame, items: DataFrame, payments: DataFrame, r
     )
 
 
-def churn_customer_metrics(fact: DataFrame, anchor: DataFrame, *, fanout: bool = True) -> DataFrame:
+def churn_customer_metrics(fact: DataFrame, anchor: DataFrame | None = None, *, fanout: bool = True) -> DataFrame:
     """Aggregate the weighted order fact to one row per customer_id.
 
     ``anchor`` is a one-row table with the timestamp column ``anchor`` that
-    recency is measured from.  Means are exact ratios of weighted sums to
+    recency is measured from; by default the latest purchase of any order.
+    Means are exact ratios of weighted sums to
     weighted non-NULL counts; money stays decimal until the end.  With
     ``fanout=False`` every child row counts once and the delivery delay is a
     mean over orders.
@@ -155,6 +163,8 @@ def churn_customer_metrics(fact: DataFrame, anchor: DataFrame, *, fanout: bool =
         F.sum(F.col("delay_days") * w_all).alias("delay_sum"),
         F.sum(w_all).alias("fact_rows"),
     )
+    if anchor is None:
+        anchor = latest_purchase(fact)
     return agg.crossJoin(F.broadcast(anchor)).select(
         "customer_id",
         elapsed_days("last_purchase", "anchor").alias("recency_days"),
@@ -193,11 +203,12 @@ def rfm_order_fact(orders: DataFrame, items: DataFrame, reviews: DataFrame, stat
     )
 
 
-def rfm_customer_metrics(fact: DataFrame, anchor: DataFrame) -> DataFrame:
-    """Per customer_id over the delivered fact: recency, joined-row frequency, spend, mean rating.
+def rfm_customer_metrics(fact: DataFrame) -> DataFrame:
+    """Per customer_id over the delivered fact: last purchase, joined-row frequency, spend, mean rating.
 
     frequency counts joined line x review rows, spend is weighted by review
     rows and the rating by line rows, as aggregating the literal join would.
+    Recency is added later with ``add_recency`` once the anchor is known.
     """
     agg = fact.groupBy("customer_id").agg(
         F.max("order_purchase_timestamp").alias("last_purchase"),
@@ -206,15 +217,29 @@ def rfm_customer_metrics(fact: DataFrame, anchor: DataFrame) -> DataFrame:
         F.sum(F.col("score_sum") * F.col("copies") * F.col("I")).alias("score_sum"),
         F.sum(F.col("score_n") * F.col("copies") * F.col("I")).alias("score_n"),
     )
-    return agg.crossJoin(F.broadcast(anchor)).select(
+    return agg.select(
         "customer_id",
-        elapsed_days("last_purchase", "anchor").alias("recency"),
+        "last_purchase",
         F.col("frequency").cast("bigint").alias("frequency"),
         F.coalesce(F.col("monetary"), F.lit(0).cast("decimal(38,2)")).alias("monetary"),
         F.try_divide(F.col("score_sum").cast("double"), F.col("score_n").cast("double")).alias("avg_rating"),
     )
 
 
+def add_recency(metrics: DataFrame, anchor: DataFrame | None = None, plus_days: int = 1) -> DataFrame:
+    """Replace ``last_purchase`` by ``recency``: whole days from it to the anchor.
+
+    Without an explicit one-row ``anchor`` table, the anchor is the latest
+    ``last_purchase`` in ``metrics`` plus ``plus_days`` days (time of day kept).
+    Pass an already materialised table so the anchor is read from it rather
+    than recomputed from the facts.
+    """
+    if anchor is None:
+        anchor = metrics.agg((F.max("last_purchase") + F.make_dt_interval(F.lit(plus_days))).alias("anchor"))
+    cols = [elapsed_days("last_purchase", "anchor").alias("recency") if c == "last_purchase" else F.col(c) for c in metrics.columns]
+    return metrics.crossJoin(F.broadcast(anchor)).select(*cols)
+
+
 def latest_purchase(orders: DataFrame, plus_days: int = 0) -> DataFrame:
     """One-row table ``anchor``: the latest purchase time (plus whole days, time of day kept)."""
     latest = orders.agg(F.max("order_purchase_timestamp").alias("anchor"))

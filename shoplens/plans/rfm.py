@@ -31,7 +31,7 @@ from shoplens.functions.exprs import (
     safe_ratio,
     segment_label,
 )
-from shoplens.operators.facts import latest_purchase, rfm_customer_metrics, rfm_order_fact
+from shoplens.operators.facts import add_recency, latest_purchase, rfm_customer_metrics, rfm_order_fact
 from shoplens.operators.ranking import attach_min_rank, exact_median, number_rows
 from shoplens.session import scratch_path
 from shoplens.sources.tables import Tables
@@ -75,15 +75,15 @@ def rfm_metrics(
     *,
     status: str = "delivered",
 ) -> DataFrame:
-    """Per buyer of delivered orders: recency, frequency, monetary (decimal) and avg_rating.
+    """Per buyer of delivered orders: last purchase, frequency, monetary (decimal) and avg_rating.
 
     The fact is delivered orders inner-joined to their lines and left-joined to
-    reviews, every match multiplying rows; recency is measured from the latest
-    such purchase plus one day.
+    reviews, every match multiplying rows.  Recency (from the latest such
+    purchase plus one day) is added by ``add_recency``; ``score`` does that
+    after its first pass has materialised the customer rows.
     """
     fact = rfm_order_fact(orders, items, reviews, status=status)
-    anchor = latest_purchase(fact, plus_days=1)
-    metrics = rfm_customer_metrics(fact, anchor)
+    metrics = rfm_customer_metrics(fact)
     if customers is not None:
         metrics = metrics.join(customer_states(customers), "customer_id", "left")
     return metrics
@@ -99,7 +99,11 @@ def score(metrics: DataFrame, key: str = "customer_id", *, equal_ties: bool = Fa
     """
     by_freq = number_rows(metrics, [F.col("frequency").asc(), F.col(key).asc()], rn="_f_pos")
     n = by_freq.rows
-    by_spend = number_rows(by_freq.df, [F.col("monetary").asc(), F.col(key).asc()], rn="_m_pos")
+    numbered = by_freq.df
+    if "recency" not in numbered.columns:
+        # The anchor is read from the materialised customer rows, not recomputed from the facts.
+        numbered = add_recency(numbered)
+    by_spend = number_rows(numbered, [F.col("monetary").asc(), F.col(key).asc()], rn="_m_pos")
     ranked = attach_min_rank(by_spend.df, "recency", "_r_rank")
     if equal_ties:
         ranked = attach_min_rank(attach_min_rank(ranked, "frequency", "_f_rank"), "monetary", "_m_rank")
@@ -108,7 +112,7 @@ def score(metrics: DataFrame, key: str = "customer_id", *, equal_ties: bool = Fa
         f_pos, m_pos = F.col("_f_pos"), F.col("_m_pos")
     total = F.lit(n).cast("bigint")
     scored = ranked.select(
-        *metrics.columns,
+        *[c if c != "last_purchase" else "recency" for c in metrics.columns],
         (F.lit(6) - quintile_bucket(F.col("_r_rank"), total)).cast("int").alias("R_score"),
         quintile_bucket(f_pos, total).alias("F_score"),
         quintile_bucket(m_pos, total).alias("M_score"),
@@ -369,7 +373,7 @@ def rfm_segmentation(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 def _report(fn, needs_scores: bool = True):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(scored_customers(spark, folder) if needs_scores else customer_metrics(spark, folder))
+        return fn(scored_customers(spark, folder) if needs_scores else add_recency(customer_metrics(spark, folder)))
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
@@ -443,7 +447,6 @@ def person_metrics(orders: DataFrame, items: DataFrame, reviews: DataFrame, cust
         .join(ratings, "order_id", "left")
         .join(person, "customer_id", "inner")
     )
-    anchor = latest_purchase(fact, plus_days=1)
     agg = fact.groupBy("customer_unique_id").agg(
         F.max("order_purchase_timestamp").alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
@@ -451,9 +454,9 @@ def person_metrics(orders: DataFrame, items: DataFrame, reviews: DataFrame, cust
         F.sum("score_sum").alias("score_sum"),
         F.sum("score_n").alias("score_n"),
     )
-    return agg.crossJoin(F.broadcast(anchor)).select(
+    return agg.select(
         "customer_unique_id",
-        elapsed_days("last_purchase", "anchor").alias("recency"),
+        "last_purchase",
         F.col("frequency").cast("bigint").alias("frequency"),
         F.coalesce(F.col("monetary"), F.lit(0).cast("decimal(38,2)")).alias("monetary"),
         safe_ratio(F.col("score_sum"), F.col("score_n")).alias("avg_rating"),

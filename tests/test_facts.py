@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.operators.facts import add_recency
 from shoplens.plans import churn, profiling, rfm
 from shoplens.sources.tables import SCHEMAS
 
@@ -44,7 +45,7 @@ def test_line_value_stats_count_each_line_once(fanout):
 
 def test_rfm_fact_multiplies_lines_by_reviews(fanout):
     orders, items, _, reviews, customers = fanout
-    m = rfm.rfm_metrics(orders, items, reviews, customers).collect()[0]
+    m = add_recency(rfm.rfm_metrics(orders, items, reviews, customers)).collect()[0]
     assert (m["recency"], m["frequency"], float(m["monetary"]), m["avg_rating"]) == (1, 4, 66.0, 4.0)
 
 

@@ -32,5 +32,24 @@ def test_status_filter_and_columns_reach_the_scan(spark, tiny):
     assert "ReadSchema: struct<order_id:string,price:double,freight_value:double>" in plan
 
 
-def test_scored_customers_have_no_single_partition_exchange(spark, tiny):
-    assert "SinglePartition" not in _plan(rfm.scored_customers(spark, tiny))
+def _windows_fed_by_one_partition(plan: str) -> list[str]:
+    lines = plan.splitlines()
+    bad = []
+    for i, line in enumerate(lines):
+        if "Window [" in line:
+            below = next((x for x in lines[i + 1:] if "Exchange" in x), "")
+            if "SinglePartition" in below:
+                bad.append(line.strip()[:120])
+    return bad
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda s, f: rfm.scored_customers(s, f),
+        lambda s, f: rfm.cumulative_revenue_curve_job(s, f),
+        lambda s, f: rfm.rfm_metric_stats_job(s, f),
+    ],
+)
+def test_no_window_over_customers_in_one_partition(spark, tiny, build):
+    assert _windows_fed_by_one_partition(_plan(build(spark, tiny))) == []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from shoplens.plans import customers, profiling
@@ -50,7 +51,7 @@ def test_missing_values_only_lists_columns_with_nulls(spark):
 def test_dirty_prices_and_keys(spark):
     # made-up dirty export rows: a non-numeric price and a repeated key
     raw = spark.createDataFrame([("1", "5"), ("1", "abc"), ("2", "0")], "k string, price string")
-    typed = raw.withColumn("price", raw["price"].try_cast("double")).withColumn("freight_value", raw["price"].try_cast("double") * 0)
+    typed = raw.select("k", F.col("price").try_cast("double").alias("price"), F.lit(1.0).alias("freight_value"))
     assert typed.where("price IS NULL").count() == 1
     checks = {r["check_name"]: r["violations"] for r in P.domain_checks(typed, spark.createDataFrame([(3,)], "review_score int")).collect()}
     assert checks["price_positive"] == 2
