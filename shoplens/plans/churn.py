@@ -112,7 +112,9 @@ def build_feature_table(spark: SparkSession, folder: str, out_dir: str | None =
     features_from(spark, folder).write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
     written.coalesce(1).write.mode("overwrite").option("header", True).csv(os.path.join(out_dir, "churn_features_csv"))
-    return written, class_distribution(written)
+    classes = class_distribution(written)
+    classes.write.mode("overwrite").parquet(os.path.join(out_dir, "class_counts"))
+    return written, spark.read.parquet(os.path.join(out_dir, "class_counts"))
 
 
 def churn_by_state(features: DataFrame, customers: DataFrame) -> DataFrame:

@@ -270,11 +270,12 @@ def retention_report(scored: DataFrame) -> DataFrame:
 def publish_predictions(predictions: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Replace the serving table at ``path`` with the prediction rows; return the table read back and its row count.
 
-    The rows are written to a fresh folder first and only then swapped in by
-    writing over the target, so readers never see a half-written table.
+    The risk mix of the published rows is written next to it (``<path>_risk_mix``).
     """
+    spark = predictions.sparkSession
     predictions.select(*PREDICTION_COLUMNS).write.mode("overwrite").parquet(path)
-    served = predictions.sparkSession.read.parquet(path)
+    served = spark.read.parquet(path)
+    risk_distribution(served).write.mode("overwrite").parquet(f"{path.rstrip('/')}_risk_mix")
     return served, served.count()
 
 

@@ -380,7 +380,14 @@ def _report(fn, needs_scores: bool = True):
     return job
 
 
-segment_summary_job = _report(segment_summary)
+def segment_summary_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Per-segment summary of the RFM run, written as a CSV file (replacing earlier output) and returned."""
+    path = os.path.join(out_dir or scratch_path(spark, "segment-summary"), "segment_summary")
+    summary = segment_summary(scored_customers(spark, folder))
+    summary.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    return summary
+
+
 segment_detail_job = _report(segment_detail)
 segment_actions_job = _report(segment_actions)
 rfm_control_totals_job = _report(rfm_control_totals)
