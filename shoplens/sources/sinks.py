@@ -69,3 +69,28 @@ def merge_by_key(spark: SparkSession, target: str, fresh: DataFrame, keys: Seque
     out = f"{target.rstrip('/')}/{VERSION}={number + 1}"
     merged.write.mode("overwrite").parquet(out)
     return read_versioned(spark, target)
+
+
+# ---------------------------------------------------------------- change logs for streaming aggregates
+
+BATCH = "batch_id"
+
+
+def append_changes(batch: DataFrame, target: str, batch_id: int) -> None:
+    """Write one micro-batch's changed rows to its own folder of the change log at ``target``.
+
+    Replaying the batch after a failure overwrites the same folder with the
+    same rows, so the log stays exactly-once without rewriting older batches.
+    """
+    batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{BATCH}={int(batch_id)}")
+
+
+def read_latest(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame | None:
+    """The current table behind a change log: for each key, the row of the latest batch."""
+    from pyspark.sql import Window
+
+    log = _versions(spark, target)
+    if log is None:
+        return None
+    latest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
+    return log.withColumn("_latest", F.row_number().over(latest)).where(F.col("_latest") == 1).drop("_latest", BATCH)

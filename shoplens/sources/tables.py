@@ -86,3 +86,16 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
+
+
+def register_views(spark: SparkSession, folder: str, names: tuple[str, ...] = TABLE_NAMES, prefix: str = "") -> list[str]:
+    """Register each table of ``folder`` as a temporary view, for ad-hoc ``spark.sql`` queries.
+
+    Example: ``spark.sql("SELECT * FROM order_items ORDER BY price DESC LIMIT 10")``.
+    """
+    registered = []
+    for name in names:
+        view = f"{prefix}{name}"
+        read_table(spark, folder, name).createOrReplaceTempView(view)
+        registered.append(view)
+    return registered

@@ -8,9 +8,11 @@ where it left off, without losing or doubling rows:
 
 * the order ingest deduplicates on ``order_id`` in the state store and writes
   through the file sink, whose commit log makes each batch land exactly once;
-* the aggregating jobs run in update mode and upsert each batch's changed
-  groups into a versioned result table by key, which is idempotent when a
-  batch is replayed after a failure.
+* the aggregating jobs run in update mode and append each batch's changed
+  groups to a change log (one folder per batch id, rewritten whole when a
+  batch is replayed, so exactly-once); the current table is the latest row
+  per key.  A batch costs only its changed groups, not a rewrite of the
+  whole result.
 
 Deduplication state grows with the number of distinct orders, so the jobs
 use the RocksDB state store (state on local disk, snapshots in the
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.exprs import line_value, safe_ratio
 from shoplens.session import scratch_path
-from shoplens.sources.sinks import merge_by_key, read_versioned
+from shoplens.sources.sinks import append_changes, read_latest
 from shoplens.sources.tables import SCHEMAS, table_path
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -59,9 +61,9 @@ def _run(query_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _upsert_each_batch(target: str, keys: list[str]):
+def _log_each_batch(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch.sparkSession, target, batch, keys)
+        append_changes(batch, target, batch_id)
 
     return write
 
@@ -121,8 +123,8 @@ def account_totals(
             F.max("order_purchase_timestamp").alias("last_purchase"),
         )
     )
-    _run(totals.writeStream.outputMode("update").foreachBatch(_upsert_each_batch(target, ["customer_id"])), checkpoint)
-    result = read_versioned(spark, target)
+    _run(totals.writeStream.outputMode("update").foreachBatch(_log_each_batch(target)), checkpoint)
+    result = read_latest(spark, target, ["customer_id"])
     return result.select(
         "customer_id",
         "line_rows",
@@ -145,8 +147,8 @@ def daily_status_counts(
         F.to_date("order_purchase_timestamp").alias("purchase_date"), "order_status"
     ).agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
     keys = ["purchase_date", "order_status"]
-    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_each_batch(target, keys)), checkpoint)
-    return read_versioned(spark, target).select("purchase_date", "order_status", "orders")
+    _run(counts.writeStream.outputMode("update").foreachBatch(_log_each_batch(target)), checkpoint)
+    return read_latest(spark, target, keys).select("purchase_date", "order_status", "orders")
 
 
 def review_monitor(
@@ -161,8 +163,8 @@ def review_monitor(
         F.sum(score.cast("bigint")).alias("score_sum"),
         F.count_if(score.isin(1, 2)).cast("bigint").alias("low"),
     )
-    _run(daily.writeStream.outputMode("update").foreachBatch(_upsert_each_batch(target, ["review_date"])), checkpoint)
-    r = read_versioned(spark, target)
+    _run(daily.writeStream.outputMode("update").foreachBatch(_log_each_batch(target)), checkpoint)
+    r = read_latest(spark, target, ["review_date"])
     return r.select(
         "review_date",
         "reviews",

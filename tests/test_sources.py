@@ -44,3 +44,12 @@ def test_jdbc_overwrite_and_partitioned_read(spark):
     jdbc.table_overwrite(df.limit(3), url, "T1", properties=props)
     served, count = jdbc.publish_predictions_jdbc(df.where("id > 90"), url, "T2", properties=props)
     assert count == 10 and jdbc.jdbc_scan(spark, url, "T1", properties=props).count() == 3
+
+
+def test_views_give_the_sql_surface(spark, tiny):
+    from shoplens.sources.tables import register_views
+
+    views = register_views(spark, tiny, prefix="t_")
+    assert "t_order_items" in views
+    top = spark.sql("SELECT price FROM t_order_items WHERE price IS NOT NULL ORDER BY price DESC LIMIT 3").collect()
+    assert len(top) == 3 and top[0]["price"] >= top[-1]["price"]
