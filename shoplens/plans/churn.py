@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from shoplens.functions.exprs import pct
 from shoplens.operators.facts import churn_customer_metrics, churn_order_fact, latest_purchase
 from shoplens.session import scratch_path
+from shoplens.sources.runs import write_run
+from shoplens.sources.sinks import csv_export
 from shoplens.sources.tables import Tables
 
 FEATURE_COLUMNS = (
@@ -106,15 +108,12 @@ def feature_preview(features: DataFrame, n: int = 5) -> DataFrame:
 
 
 def build_feature_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Write the feature table (Parquet and CSV, replacing earlier output); return it and its class counts."""
+    """Write the feature table (Parquet and CSV) as the newest run; return it and its class counts."""
     out_dir = out_dir or scratch_path(spark, "churn-features")
-    path = os.path.join(out_dir, "churn_features")
-    features_from(spark, folder).write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
-    written.coalesce(1).write.mode("overwrite").option("header", True).csv(os.path.join(out_dir, "churn_features_csv"))
-    classes = class_distribution(written)
-    classes.write.mode("overwrite").parquet(os.path.join(out_dir, "class_counts"))
-    return written, spark.read.parquet(os.path.join(out_dir, "class_counts"))
+    written = spark.read.parquet(write_run(features_from(spark, folder), os.path.join(out_dir, "churn_features")))
+    csv_export(written, os.path.join(out_dir, "churn_features_csv"), single_file=True)
+    classes = write_run(class_distribution(written), os.path.join(out_dir, "class_counts"))
+    return written, spark.read.parquet(classes)
 
 
 def churn_by_state(features: DataFrame, customers: DataFrame) -> DataFrame:

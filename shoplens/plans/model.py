@@ -32,6 +32,7 @@ from shoplens.functions.exprs import risk_band
 from shoplens.operators.ranking import number_rows
 from shoplens.plans import churn, evaluation, retention
 from shoplens.session import scratch_path, shared_dir
+from shoplens.sources.runs import read_current, run_path, write_run
 
 INPUTS = churn.MODEL_INPUTS
 AS_DOUBLE = tuple(f"{c}_input" for c in INPUTS)
@@ -214,19 +215,18 @@ def trained_model(spark: SparkSession, features: DataFrame, params: BoostParams
 
     The split is saved next to the model so evaluation uses the same rows.
     """
-    base = shared_dir(spark)
-    path = os.path.join(base, "models", f"churn-{_fingerprint(features, params)}") if "://" not in base else f"{base.rstrip('/')}/models/churn-{_fingerprint(features, params)}"
-    model_path, split_path = f"{path}/pipeline", f"{path}/split"
-    try:
-        model = load_pipeline(model_path)
-        split = spark.read.parquet(split_path)
-        return TrainedModel(model, split, path)
-    except Exception:
-        pass
+    home = f"{shared_dir(spark).rstrip('/')}/models/churn-{_fingerprint(features, params)}"
+    marker = read_current(spark, f"{home}/done")
+    if marker is not None:
+        path = marker.collect()[0]["path"]
+        return TrainedModel(load_pipeline(f"{path}/pipeline"), spark.read.parquet(f"{path}/split"), path)
     model, split = train(features, params)
-    split.write.mode("overwrite").parquet(split_path)
-    model.write().overwrite().save(model_path)
-    return TrainedModel(load_pipeline(model_path), spark.read.parquet(split_path), path)
+    path = run_path(home)
+    split.write.mode("errorifexists").parquet(f"{path}/split")
+    model.write().save(f"{path}/pipeline")
+    # The marker is written last: a run without one is never loaded.
+    write_run(spark.createDataFrame([(path,)], "path STRING"), f"{home}/done")
+    return TrainedModel(load_pipeline(f"{path}/pipeline"), spark.read.parquet(f"{path}/split"), path)
 
 
 def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
@@ -298,12 +298,10 @@ def churn_model_training(spark: SparkSession, folder: str, out_dir: str | None =
     features, tm = _model_for(spark, folder)
     scored = score(tm.model, features).checkpoint(eager=True)
     with_split = scored.join(tm.split.select("customer_id", "split"), "customer_id")
-    holdout_metrics(with_split).write.mode("overwrite").parquet(os.path.join(out_dir, "evaluation"))
-    spark.createDataFrame(feature_importance(tm.model), "feature STRING, importance DOUBLE").write.mode(
-        "overwrite"
-    ).parquet(os.path.join(out_dir, "feature_importance"))
-    path = os.path.join(out_dir, "predictions")
-    scored.select(*retention.PREDICTION_COLUMNS).write.mode("overwrite").parquet(path)
+    write_run(holdout_metrics(with_split), os.path.join(out_dir, "evaluation"))
+    importance = spark.createDataFrame(feature_importance(tm.model), "feature STRING, importance DOUBLE")
+    write_run(importance, os.path.join(out_dir, "feature_importance"))
+    path = write_run(scored.select(*retention.PREDICTION_COLUMNS), os.path.join(out_dir, "predictions"))
     return spark.read.parquet(path)
 
 
@@ -403,15 +401,24 @@ def compare_models(features: DataFrame, params: BoostParams = BoostParams(), tra
             featuresCol="features", labelCol="label", weightCol="weight", numTrees=100, maxDepth=6, seed=params.seed
         ),
     }
-    fitted = {name: est.fit(train_rows) for name, est in candidates.items()}
-    fitted["boosted_trees"] = trained.model.stages[-1] if trained is not None else boosted_trees(params).fit(train_rows)
-    out = []
-    for name in ("logistic_regression", "random_forest", "boosted_trees"):
-        scored = fitted[name].transform(test_rows).select("churn", vector_to_array("probability")[1].alias("p"))
+    if trained is None:
+        candidates["boosted_trees"] = boosted_trees(params)
+
+    def evaluate(name_and_model):
+        name, fitted = name_and_model
+        scored = fitted.transform(test_rows).select("churn", vector_to_array("probability")[1].alias("p"))
         pred = evaluation.with_prediction(scored, score="p")
         acc = pred.agg(F.avg((F.col("churn") == F.col("prediction")).cast("double"))).collect()[0][0]
         auc = evaluation.roc_auc(scored, score="p").collect()[0]["auc"]
-        out.append((name, acc, auc))
+        return name, acc, auc
+
+    # The fits are independent Spark jobs; run them side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        fitted = dict(zip(candidates, pool.map(lambda est: est.fit(train_rows), candidates.values())))
+        if trained is not None:
+            fitted["boosted_trees"] = trained.model.stages[-1]
+        order = ("logistic_regression", "random_forest", "boosted_trees")
+        out = list(pool.map(evaluate, [(name, fitted[name]) for name in order]))
     return spark.createDataFrame(out, "model STRING, test_accuracy DOUBLE, test_auc DOUBLE")
 
 

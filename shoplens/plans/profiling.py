@@ -21,6 +21,7 @@ from shoplens.functions.exprs import elapsed_days, line_value, money, pct, safe_
 from shoplens.operators.facts import distinct_orders, item_totals
 from shoplens.operators.ranking import exact_median
 from shoplens.session import scratch_path
+from shoplens.sources.runs import write_run
 from shoplens.sources.tables import TABLE_NAMES, Tables
 
 PROFILED_TABLES = ("customers", "customer_orders", "order_items", "products", "order_reviews")
@@ -522,17 +523,16 @@ def exploratory_kpi_report(spark: SparkSession, folder: str, out_dir: str | None
         "top_categories": top_categories(t.order_items, t.products),
         "top_installments": top_installments(t.order_payments),
     }
-    path = os.path.join(out_dir, "kpi_summary")
     reports["kpi_summary"] = kpi_summary(t)
 
     def write(item):
         name, df = item
-        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, name))
+        return name, write_run(df.coalesce(1), os.path.join(out_dir, name))
 
     # The reports are independent small jobs; submitting them together keeps the cluster busy.
     with ThreadPoolExecutor(max_workers=8) as pool:
-        list(pool.map(write, reports.items()))
-    return spark.read.parquet(path)
+        written = dict(pool.map(write, reports.items()))
+    return spark.read.parquet(written["kpi_summary"])
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)

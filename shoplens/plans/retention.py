@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.sources.runs import write_run
 from shoplens.functions.exprs import SPEND_TIERS, pct, risk_band, round_half_even, safe_ratio, spend_tier
 
 PREDICTION_COLUMNS = (
@@ -267,15 +268,16 @@ def retention_report(scored: DataFrame) -> DataFrame:
     return out
 
 
-def publish_predictions(predictions: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Replace the serving table at ``path`` with the prediction rows; return the table read back and its row count.
+def publish_predictions(predictions: DataFrame, base: str) -> tuple[DataFrame, int]:
+    """Make the prediction rows the current serving table at ``base``; return the table read back and its row count.
 
-    The risk mix of the published rows is written next to it (``<path>_risk_mix``).
+    The table is written as a new run (readers of ``base`` switch to it once
+    it has committed), and the risk mix of the published rows is written as
+    the newest run of ``<base>_risk_mix``.
     """
     spark = predictions.sparkSession
-    predictions.select(*PREDICTION_COLUMNS).write.mode("overwrite").parquet(path)
-    served = spark.read.parquet(path)
-    risk_distribution(served).write.mode("overwrite").parquet(f"{path.rstrip('/')}_risk_mix")
+    served = spark.read.parquet(write_run(predictions.select(*PREDICTION_COLUMNS), base))
+    write_run(risk_distribution(served), f"{base.rstrip('/')}_risk_mix")
     return served, served.count()
 
 
@@ -292,6 +294,5 @@ def upsert_predictions(target_path: str, fresh: DataFrame, spark: SparkSession)
 
 
 def write_report(df: DataFrame, out_dir: str, name: str) -> str:
-    path = os.path.join(out_dir, name)
-    df.write.mode("overwrite").parquet(path)
-    return path
+    """Write a report as the newest run of ``<out_dir>/<name>``; returns the run folder."""
+    return write_run(df, os.path.join(out_dir, name))

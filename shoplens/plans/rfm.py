@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.exprs import (
     SEGMENTS,
-    elapsed_days,
     line_value,
     pct,
     quintile_bucket,
@@ -34,6 +33,8 @@ from shoplens.functions.exprs import (
 from shoplens.operators.facts import add_recency, latest_purchase, rfm_customer_metrics, rfm_order_fact
 from shoplens.operators.ranking import attach_min_rank, exact_median, number_rows
 from shoplens.session import scratch_path
+from shoplens.sources.runs import write_run
+from shoplens.sources.sinks import csv_export
 from shoplens.sources.tables import Tables
 
 RESULT_COLUMNS = (
@@ -351,15 +352,12 @@ class RfmOutputs:
 
 
 def write_rfm_outputs(scored: DataFrame, out_dir: str) -> RfmOutputs:
-    """Write the customer results (Parquet and CSV) and the segment summary (CSV), replacing earlier output."""
-    results_path = os.path.join(out_dir, "rfm_results")
-    summary_path = os.path.join(out_dir, "segment_summary")
-    results = _public(scored)
-    results.write.mode("overwrite").parquet(results_path)
-    summary = segment_summary(scored)
-    summary.coalesce(1).write.mode("overwrite").option("header", True).csv(summary_path)
+    """Write the customer results (Parquet) and the segment summary (CSV) as the newest runs under ``out_dir``."""
     spark = scored.sparkSession
-    return RfmOutputs(spark.read.parquet(results_path), spark.read.option("header", True).option("inferSchema", True).csv(summary_path), results_path, summary_path)
+    results_path = write_run(_public(scored), os.path.join(out_dir, "rfm_results"))
+    summary_path = csv_export(segment_summary(scored), os.path.join(out_dir, "segment_summary"), single_file=True)
+    summary = spark.read.option("header", True).option("inferSchema", True).csv(summary_path)
+    return RfmOutputs(spark.read.parquet(results_path), summary, results_path, summary_path)
 
 
 def rfm_segmentation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -382,9 +380,8 @@ def _report(fn, needs_scores: bool = True):
 
 def segment_summary_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Per-segment summary of the RFM run, written as a CSV file (replacing earlier output) and returned."""
-    path = os.path.join(out_dir or scratch_path(spark, "segment-summary"), "segment_summary")
-    summary = segment_summary(scored_customers(spark, folder))
-    summary.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    summary = segment_summary(scored_customers(spark, folder)).checkpoint(eager=True)
+    csv_export(summary, os.path.join(out_dir or scratch_path(spark, "segment-summary"), "segment_summary"), single_file=True)
     return summary
 
 

@@ -56,7 +56,8 @@ def csv_scan_timestamps(spark: SparkSession, path: str, timestamp_columns: Seque
     )
 
 
-def csv_export(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write CSV with a header and quoted fields, replacing earlier output."""
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+def csv_export(df: DataFrame, base: str, single_file: bool = False) -> str:
+    """Write CSV with a header and quoted fields as the newest run under ``base``; returns its folder."""
+    from shoplens.sources.sinks import csv_export as export
+
+    return export(df, base, single_file)

@@ -25,9 +25,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from shoplens.functions.exprs import money
 from shoplens.session import shared_dir
+from shoplens.sources.runs import read_current, write_run
 from shoplens.sources.tables import SCHEMAS, TABLE_NAMES, table_path
 
 AUDIT_SCHEMA = "table STRING, status STRING, rows BIGINT, columns INT, error STRING"
@@ -76,11 +78,18 @@ def _fingerprint(src: Source, df: DataFrame, rows: int) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
-def _complete(spark: SparkSession, path: str, rows: int) -> bool:
+def _completed_run(spark: SparkSession, target: str, rows: int) -> str | None:
+    """The run folder of an earlier load of the same source that finished with all rows, if any."""
+    marker = read_current(spark, f"{target}/done")
+    if marker is None:
+        return None
+    done = marker.collect()[0]
     try:
-        return spark.read.parquet(path).count() == rows
-    except Exception:
-        return False
+        if done["rows"] == rows and spark.read.parquet(done["path"]).count() == rows:
+            return done["path"]
+    except AnalysisException:
+        return None
+    return None
 
 
 def register(spark: SparkSession, namespace: str, name: str, path: str) -> None:
@@ -95,13 +104,17 @@ def load_table(spark: SparkSession, src: Source, namespace: str, location: str)
         df = src.read(spark)
         rows = df.count()
         target = f"{location.rstrip('/')}/{src.name}/load-{_fingerprint(src, df, rows)}"
-        if not _complete(spark, target, rows):
-            df.write.mode("overwrite").parquet(target)
-        written = spark.read.parquet(target)
+        path = _completed_run(spark, target, rows)
+        if path is None:
+            path = write_run(df, target)
+            written_rows = spark.read.parquet(path).count()
+            if written_rows != rows:
+                raise RuntimeError(f"wrote {written_rows} rows of {rows}")
+            # The marker is written last: a run without one is never treated as loaded.
+            write_run(spark.createDataFrame([(path, rows)], "path STRING, rows BIGINT"), f"{target}/done")
+        written = spark.read.parquet(path)
         written_rows = written.count()
-        if written_rows != rows:
-            raise RuntimeError(f"wrote {written_rows} rows of {rows}")
-        register(spark, namespace, src.name, target)
+        register(spark, namespace, src.name, path)
         return (src.name, "success", written_rows, len(written.columns), None)
     except Exception as exc:
         message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
@@ -186,9 +199,8 @@ def validated_load(items: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame
     hold every input row exactly once.  Returns (clean, quarantine, counts).
     """
     spark = items.sparkSession
-    base = f"{out_dir.rstrip('/')}/order_items_checked"
-    items.withColumn("outcome", line_outcome()).write.mode("overwrite").partitionBy("outcome").parquet(base)
-    checked = spark.read.parquet(base)
+    path = write_run(items.withColumn("outcome", line_outcome()), f"{out_dir.rstrip('/')}/order_items_checked", partition_by=["outcome"])
+    checked = spark.read.parquet(path)
     clean = checked.where(F.col("outcome") == F.lit("clean")).drop("outcome")
     quarantine = checked.where(F.col("outcome") != F.lit("clean")).withColumnRenamed("outcome", "reason")
     counts = checked.groupBy("outcome").agg(F.count(F.lit(1)).alias("line_rows")).orderBy("outcome")

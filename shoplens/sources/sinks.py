@@ -1,10 +1,11 @@
-"""Table sinks: replace, versioned merge (upsert) and CSV export.
-
-A merged table is stored as numbered versions under one folder
-(``<target>/version=N``).  Each version is written in full by a Spark job and
-becomes visible only when the job commits, so readers always see the last
-complete version and an interrupted merge leaves the previous one intact.
-Merging the same rows again produces a version with identical content.
+"""Table sinks: replace, keyed merge (upsert), CSV export and change logs for streaming aggregates.
+
+Nothing here overwrites a folder in place.  "Replacing" a table writes a new
+run folder under it (see ``sources.runs``) and readers take the newest run,
+so a failed write leaves the previous table intact and earlier runs are
+never deleted.  A keyed merge reads the current run, combines it with the
+incoming rows and writes the result as the next run; merging the same rows
+again produces a run with identical content.
 """
 
 from __future__ import annotations
@@ -12,85 +13,70 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-VERSION = "version"
-
-
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` at ``path``, replacing earlier output, and return the written table."""
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
-
+from shoplens.sources.runs import new_run_id, read_current, write_run
 
-def csv_export(df: DataFrame, path: str) -> None:
-    """Write CSV with a header and quoted fields, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+CSV_OPTIONS = {"header": "true", "escape": '"'}
 
 
-def _versions(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(target)
-    except AnalysisException:
-        return None
+def replace_table(df: DataFrame, base: str, fmt: str = "parquet") -> DataFrame:
+    """Make ``df`` the current table at ``base`` (a new run folder) and return the written rows."""
+    path = write_run(df, base, fmt)
+    return df.sparkSession.read.format(fmt).load(path)
 
 
-def current_version(spark: SparkSession, target: str) -> tuple[DataFrame | None, int]:
-    """The latest complete version of a versioned table and its number (0 when none exists)."""
-    all_versions = _versions(spark, target)
-    if all_versions is None or VERSION not in all_versions.columns:
-        return None, 0
-    latest = all_versions.agg(F.max(VERSION)).collect()[0][0]
-    if latest is None:
-        return None, 0
-    return all_versions.where(F.col(VERSION) == F.lit(latest)).drop(VERSION), int(latest)
+def csv_export(df: DataFrame, base: str, single_file: bool = False) -> str:
+    """Write CSV with a header and quoted fields as the newest run under ``base``; returns its folder."""
+    return write_run(df.coalesce(1) if single_file else df, base, "csv", CSV_OPTIONS)
 
 
 def read_versioned(spark: SparkSession, target: str) -> DataFrame | None:
-    return current_version(spark, target)[0]
+    """The current rows of a table maintained by ``merge_by_key``."""
+    return read_current(spark, target)
 
 
 def merge_by_key(spark: SparkSession, target: str, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert ``fresh`` into the versioned table at ``target`` by ``keys``.
+    """Upsert ``fresh`` into the table at ``target`` by ``keys``.
 
     Rows of ``fresh`` replace current rows with the same key and new keys are
     inserted; current rows whose key is absent from ``fresh`` are kept.
-    Within ``fresh`` one row per key is kept.  Returns the new version.
+    Within ``fresh`` one row per key is kept.  Returns the new current table.
     """
     keys = list(keys)
     incoming = fresh.dropDuplicates(keys)
-    current, number = current_version(spark, target)
+    current = read_current(spark, target)
     if current is None:
         merged = incoming
     else:
         kept = current.join(incoming.select(*keys), keys, "left_anti")
         merged = incoming.unionByName(kept.select(*incoming.columns))
-    out = f"{target.rstrip('/')}/{VERSION}={number + 1}"
-    merged.write.mode("overwrite").parquet(out)
-    return read_versioned(spark, target)
+    return spark.read.parquet(write_run(merged, target))
 
 
 # ---------------------------------------------------------------- change logs for streaming aggregates
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 
 
 def append_changes(batch: DataFrame, target: str, batch_id: int) -> None:
-    """Write one micro-batch's changed rows to its own folder of the change log at ``target``.
+    """Write one micro-batch's changed rows under ``<target>/batch_id=<id>/attempt=<new id>``.
 
-    Replaying the batch after a failure overwrites the same folder with the
-    same rows, so the log stays exactly-once without rewriting older batches.
+    A batch replayed after a failure writes the same rows again as another
+    attempt of the same batch id; readers treat all attempts of a batch as
+    one, so the log stays exactly-once and no earlier folder is touched.
     """
-    batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{BATCH}={int(batch_id)}")
+    batch.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/{BATCH}={int(batch_id)}/{ATTEMPT}={new_run_id()}")
 
 
 def read_latest(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame | None:
-    """The current table behind a change log: for each key, the row of the latest batch."""
-    from pyspark.sql import Window
-
-    log = _versions(spark, target)
-    if log is None:
+    """The current table behind a change log: for each key, its row from the latest batch."""
+    try:
+        log = spark.read.parquet(target)
+    except AnalysisException:
         return None
-    latest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return log.withColumn("_latest", F.row_number().over(latest)).where(F.col("_latest") == 1).drop("_latest", BATCH)
+    latest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc(), F.col(ATTEMPT).desc())
+    return log.withColumn("_latest", F.row_number().over(latest)).where(F.col("_latest") == 1).drop("_latest", BATCH, ATTEMPT)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same, duck
 from shoplens.plans import loads
 from shoplens.sources import ingest
+from shoplens.sources.runs import write_run
 from shoplens.sources.sinks import merge_by_key, read_versioned
 from shoplens.sources.tables import SCHEMAS
 
@@ -56,8 +57,8 @@ def test_resume_repairs_a_partial_table(spark, tiny):
     half = sources[2]
     df = half.read(spark)
     target = f"{location}/{half.name}/load-{ingest._fingerprint(half, df, df.count())}"
-    df.randomSplit([0.5, 0.5], seed=3)[0].write.mode("overwrite").parquet(target)
-    ingest.register(spark, ns, half.name, target)
+    partial = write_run(df.randomSplit([0.5, 0.5], seed=3)[0], target)  # written but never marked complete
+    ingest.register(spark, ns, half.name, partial)
     once = {r["table"]: r["rows"] for r in ingest.resume_ingest(spark, sources, ns).collect()}
     twice = {r["table"]: r["rows"] for r in ingest.resume_ingest(spark, sources, ns).collect()}
     assert once == twice

@@ -19,9 +19,8 @@ def test_csv_round_trip_with_tokens_and_bad_numbers(spark, scratch):
     assert rows["o1"]["price"] == 5.5 and rows["o1"]["note"] == "a, b"
     assert rows["o2"]["price"] is None and rows["o3"]["price"] is None
     assert rows["o3"]["note"] == 'say "hi"'
-    out = os.path.join(scratch, "out")
-    csv.csv_export(df, out, single_file=True)
-    assert sorted(csv.csv_scan(spark, out, schema=df.schema).collect()) == sorted(df.collect())
+    written = csv.csv_export(df, os.path.join(scratch, "out"), single_file=True)
+    assert sorted(csv.csv_scan(spark, written, schema=df.schema).collect()) == sorted(df.collect())
 
 
 def test_timestamps_and_numeric_coercion(spark):
