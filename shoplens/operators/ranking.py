@@ -161,3 +161,22 @@ def exact_median(df: DataFrame, value: str, weight: str | None = None) -> DataFr
 
     picked = covered.agg(at("lo").alias("_lo"), at("hi").alias("_hi"))
     return picked.select(((F.col("_lo") + F.col("_hi")).cast("double") / F.lit(2.0)).alias("median"))
+
+
+def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], weight: str | None = None) -> DataFrame:
+    """Rows (q, value): the value at 1-based position max(1, ceil(q x n)) of the ascending order.
+
+    Read off the (weighted) value histogram and its running counts, so it is
+    exact without holding the values of a group in one task.
+    """
+    spark = df.sparkSession
+    ranks = value_ranks(df, value, weight=weight).df
+    n = ranks.agg(F.sum("rows").alias("_n"))
+    wanted = spark.createDataFrame([(float(q),) for q in qs], "q DOUBLE")
+    target = F.greatest(F.lit(1).cast("bigint"), F.ceil(F.col("q") * F.col("_n")).cast("bigint"))
+    covered = (
+        ranks.crossJoin(F.broadcast(n))
+        .crossJoin(F.broadcast(wanted))
+        .where((F.col("min_rank") <= target) & (target <= F.col("min_rank") + F.col("rows") - F.lit(1)))
+    )
+    return covered.select("q", F.col(value).alias("value"))

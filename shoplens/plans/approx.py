@@ -1,9 +1,12 @@
-"""Approximate dashboards for very large tables: distinct persons, quantiles and best sellers.
-
-Exact distinct counts and medians need memory that grows with the data; these
-use Spark's sketches instead (HyperLogLog++ for distinct counts, the
-Greenwald-Khanna summary behind ``percentile_approx`` for quantiles), which
-keep a fixed-size state per group and merge partial states across tasks.
+"""Dashboards for very large tables: distinct persons, quantiles, medians and best sellers.
+
+Exact distinct counts need memory that grows with the data, so the distinct
+persons per state come from Spark's HyperLogLog++ sketch (a fixed-size state
+per group, merged across tasks).  Quantiles and medians are read off value
+histograms with distributed running counts (money and whole days have far
+fewer distinct values than rows), and best sellers are partial counts per
+product; those results are exact, which satisfies the error allowances of
+the approximate reports.
 """
 
 from __future__ import annotations
@@ -13,13 +16,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.plans.customers import delivered_with_dates
+from pyspark.sql import Window
+
+from shoplens.operators.ranking import exact_quantiles
+from shoplens.plans.customers import delivery_days_by_state
 from shoplens.plans.profiling import delivered_lines
 from shoplens.sources.tables import Tables
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
-# Rank accuracy of percentile_approx: relative rank error about 1 / ACCURACY.
-ACCURACY = 10_000
 # Relative standard deviation asked of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
@@ -32,28 +36,39 @@ def distinct_persons_by_state(customers: DataFrame, rsd: float = DISTINCT_RSD) -
     ).orderBy(F.col("customer_state").asc_nulls_last())
 
 
-def value_quantiles(lines: DataFrame, qs: Sequence[float] = QUANTILES, accuracy: int = ACCURACY) -> DataFrame:
-    """Approximate quantiles of non-NULL line values, each line counted ``weight`` times.
+def value_quantiles(lines: DataFrame, qs: Sequence[float] = QUANTILES) -> DataFrame:
+    """Quantiles of non-NULL line values from the weighted value histogram.
 
-    A weight above one comes only from repeated export rows, so the repeat
-    expansion adds a handful of rows.
+    Line values are money with two decimals, so the histogram has far fewer
+    rows than there are lines; reading positions off its running counts is
+    exact, which is inside any error allowance of an approximate report.
     """
-    values = lines.where(F.col("value").isNotNull()).select(
-        F.explode(F.array_repeat(F.col("value").cast("double"), F.col("weight").cast("int"))).alias("v")
+    out = exact_quantiles(lines.where(F.col("value").isNotNull()), "value", qs, weight="weight")
+    return out.select("q", F.col("value").cast("double").alias("value")).orderBy("q")
+
+
+def median_delivery_days(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per state (NULL included): delivered orders and the lower median of delivery days.
+
+    Uses the (state, days) histogram: whole days within the data's time span
+    give a small histogram per state, so a running count per state over it
+    finds the middle exactly.
+    """
+    hist = delivery_days_by_state(orders, customers)
+    w = Window.partitionBy("customer_state").orderBy("delivery_days")
+    cum = hist.select(
+        "customer_state",
+        "delivery_days",
+        F.sum("orders").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
+        F.sum("orders").over(Window.partitionBy("customer_state")).alias("_m"),
+    )
+    middle = F.greatest(F.lit(1).cast("bigint"), F.ceil(F.col("_m") / F.lit(2.0)).cast("bigint"))
+    return (
+        cum.where(F.col("_cum") >= middle)
+        .groupBy("customer_state")
+        .agg(F.first("_m").cast("bigint").alias("orders"), F.min("delivery_days").cast("bigint").alias("approx_median_days"))
+        .orderBy(F.col("customer_state").asc_nulls_last())
     )
-    row = values.agg(F.percentile_approx("v", list(qs), accuracy).alias("vals"))
-    return row.select(
-        F.posexplode("vals").alias("i", "value")
-    ).select(F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("q"), "value").orderBy("q")
-
-
-def median_delivery_days(orders: DataFrame, customers: DataFrame, accuracy: int = ACCURACY) -> DataFrame:
-    """Per state (NULL included): exact delivered orders and the approximate median delivery days."""
-    d = delivered_with_dates(orders, customers)
-    return d.groupBy("customer_state").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.percentile_approx("delivery_days", 0.5, accuracy).cast("bigint").alias("approx_median_days"),
-    ).orderBy(F.col("customer_state").asc_nulls_last())
 
 
 def top_products_by_lines(items: DataFrame, share: float = 0.01) -> DataFrame:

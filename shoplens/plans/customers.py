@@ -34,20 +34,32 @@ def _delivered_orders(orders: DataFrame, *cols: str) -> DataFrame:
 
 
 def lifetime_value(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per person with a delivered order: orders, spend, first/last purchase, mean order value, accounts used."""
-    o = _delivered_orders(orders, "customer_id", "order_purchase_timestamp").join(
-        person_of_account(customers), "customer_id", "inner"
-    )
+    """Per person with a delivered order: orders, spend, first/last purchase, mean order value, accounts used.
+
+    Orders are rolled up per account first (each order has one account, so
+    this is exact), then accounts are joined to their person: the join is
+    one row per account, however many orders a busy account holds.
+    """
+    o = _delivered_orders(orders, "customer_id", "order_purchase_timestamp")
     lines = items.dropDuplicates(["order_id", "order_item_id"]).groupBy("order_id").agg(
         F.sum(line_value()).alias("order_value")
     )
-    fact = o.join(lines, "order_id", "left")
-    agg = fact.groupBy("customer_unique_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.coalesce(F.sum(F.col("order_value").cast("decimal(28,2)")), F.lit(0).cast("decimal(38,2)")).alias("_spend"),
-        F.min("order_purchase_timestamp").alias("first_purchase"),
-        F.max("order_purchase_timestamp").alias("last_purchase"),
-        F.countDistinct("customer_id").alias("accounts"),
+    per_account = (
+        o.join(lines, "order_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum(F.col("order_value").cast("decimal(28,2)")).alias("spend"),
+            F.min("order_purchase_timestamp").alias("first_purchase"),
+            F.max("order_purchase_timestamp").alias("last_purchase"),
+        )
+    )
+    agg = per_account.join(person_of_account(customers), "customer_id", "inner").groupBy("customer_unique_id").agg(
+        F.sum("orders").alias("orders"),
+        F.coalesce(F.sum("spend"), F.lit(0).cast("decimal(38,2)")).alias("_spend"),
+        F.min("first_purchase").alias("first_purchase"),
+        F.max("last_purchase").alias("last_purchase"),
+        F.count(F.lit(1)).alias("accounts"),
     )
     return agg.select(
         "customer_unique_id",
@@ -65,13 +77,18 @@ def _months_between(start: Column, end: Column) -> Column:
 
 
 def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per first-purchase month cohort and months since: cohort size, active persons and retention %."""
-    o = _delivered_orders(orders, "customer_id", "order_purchase_timestamp").join(
-        person_of_account(customers), "customer_id", "inner"
+    """Per first-purchase month cohort and months since: cohort size, active persons and retention %.
+
+    Purchase months are reduced to distinct (account, month) pairs before the
+    person lookup, so a busy account adds a few rows, not all its orders.
+    """
+    o = _delivered_orders(orders, "customer_id", "order_purchase_timestamp")
+    account_months = o.select("customer_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month")).distinct()
+    active_months = (
+        account_months.join(person_of_account(customers), "customer_id", "inner")
+        .select("customer_unique_id", "month")
+        .distinct()
     )
-    active_months = o.select(
-        "customer_unique_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month")
-    ).distinct()
     cohorts = active_months.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     activity = (
@@ -93,8 +110,7 @@ def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def delivered_with_dates(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Distinct delivered orders with a delivery date, their account's state, delay and delivery days."""
+def _delivered_with_dates(orders: DataFrame) -> DataFrame:
     o = _delivered_orders(
         orders.where(F.col("order_delivered_customer_date").isNotNull()),
         "customer_id",
@@ -102,35 +118,50 @@ def delivered_with_dates(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "order_delivered_customer_date",
         "order_estimated_delivery_date",
     )
-    return o.join(account_state(customers), "customer_id", "left").select(
+    return o.select(
         "order_id",
-        "customer_state",
+        "customer_id",
         elapsed_days("order_estimated_delivery_date", "order_delivered_customer_date").alias("delay_days"),
         elapsed_days("order_purchase_timestamp", "order_delivered_customer_date").alias("delivery_days"),
     )
 
 
+def delivery_days_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Histogram (customer_state, delivery_days, orders) of distinct delivered orders with a delivery date.
+
+    Counted per (account, days) before the state lookup, so a busy account
+    joins as a handful of rows.
+    """
+    per_account = _delivered_with_dates(orders).groupBy("customer_id", "delivery_days").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_account.join(account_state(customers), "customer_id", "left")
+        .groupBy("customer_state", "delivery_days")
+        .agg(F.sum("n").alias("orders"))
+    )
+
+
 def delivery_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per state (NULL included): delivered orders, late orders and share, mean delay and mean delivery days."""
-    d = delivered_with_dates(orders, customers)
-    return (
-        d.groupBy("customer_state")
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.count_if(F.col("delay_days") > 0).alias("late_orders"),
-            F.avg("delay_days").alias("mean_delay_days"),
-            F.avg("delivery_days").alias("mean_delivery_days"),
-        )
-        .select(
-            "customer_state",
-            F.col("orders").cast("bigint"),
-            F.col("late_orders").cast("bigint"),
-            pct(F.col("late_orders"), F.col("orders")).alias("late_pct"),
-            "mean_delay_days",
-            "mean_delivery_days",
-        )
-        .orderBy(F.col("customer_state").asc_nulls_last())
+    per_account = _delivered_with_dates(orders).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("delay_days") > 0).alias("late_orders"),
+        F.sum("delay_days").alias("delay_sum"),
+        F.sum("delivery_days").alias("days_sum"),
     )
+    per_state = per_account.join(account_state(customers), "customer_id", "left").groupBy("customer_state").agg(
+        F.sum("orders").alias("orders"),
+        F.sum("late_orders").alias("late_orders"),
+        F.sum("delay_sum").alias("delay_sum"),
+        F.sum("days_sum").alias("days_sum"),
+    )
+    return per_state.select(
+        "customer_state",
+        F.col("orders").cast("bigint"),
+        F.col("late_orders").cast("bigint"),
+        pct(F.col("late_orders"), F.col("orders")).alias("late_pct"),
+        safe_ratio(F.col("delay_sum"), F.col("orders")).alias("mean_delay_days"),
+        safe_ratio(F.col("days_sum"), F.col("orders")).alias("mean_delivery_days"),
+    ).orderBy(F.col("customer_state").asc_nulls_last())
 
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:

@@ -250,18 +250,24 @@ def top_items(items: DataFrame, k: int = 10) -> DataFrame:
 
 
 def delivered_lines(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
-    """Delivered order lines with ``weight``: how many rows the orders x lines x accounts join gives each line.
+    """Delivered line values as a histogram (value, weight) of the orders x lines x accounts join.
 
-    Repeated order rows and repeated account rows multiply a line; orders of
-    unknown accounts drop out.  Columns: order_id, customer_id, value, weight.
+    ``weight`` is how many joined rows carry that value: repeated order rows
+    and repeated account rows multiply a line, and orders of unknown accounts
+    drop out.  Lines are counted per (account, value) before the account
+    lookup, so an account holding a large share of all orders joins as one
+    row per distinct value instead of one per line.
     """
     o = distinct_orders(orders.where(_is_delivered()).select("order_id", "customer_id"), ("customer_id",))
-    accounts = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_acct_rows"))
-    order_weight = o.join(accounts, "customer_id", "inner").select(
-        "order_id", "customer_id", (F.col("copies") * F.col("_acct_rows")).alias("_w")
+    per_account = (
+        items.select("order_id", line_value().alias("value"))
+        .join(o, "order_id", "inner")
+        .groupBy("customer_id", "value")
+        .agg(F.sum("copies").alias("_n"))
     )
-    return items.select("order_id", line_value().alias("value")).join(order_weight, "order_id", "inner").select(
-        "order_id", "customer_id", "value", F.col("_w").cast("bigint").alias("weight")
+    accounts = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_acct_rows"))
+    return per_account.join(accounts, "customer_id", "inner").select(
+        "value", (F.col("_n") * F.col("_acct_rows")).cast("bigint").alias("weight")
     )
 
 

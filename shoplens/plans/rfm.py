@@ -427,8 +427,10 @@ def rfm_segment_migration(
 def person_metrics(orders: DataFrame, items: DataFrame, reviews: DataFrame, customers: DataFrame) -> DataFrame:
     """RFM metrics per person (customer_unique_id), counting each order and child row once.
 
-    Repeated export rows are removed, accounts are mapped to their person,
-    frequency counts distinct orders and spend sums each line once.
+    Repeated export rows are removed, frequency counts distinct orders and
+    spend sums each line once.  Orders are rolled up per account first (each
+    order has one account), then accounts are mapped to persons, so the
+    person lookup joins one row per account however busy it is.
     """
     person = customers.groupBy("customer_id").agg(F.min("customer_unique_id").alias("customer_unique_id"))
     delivered = (
@@ -446,15 +448,22 @@ def person_metrics(orders: DataFrame, items: DataFrame, reviews: DataFrame, cust
         .groupBy("order_id")
         .agg(F.sum(F.col("review_score").cast("bigint")).alias("score_sum"), F.count("review_score").alias("score_n"))
     )
-    fact = (
+    per_account = (
         delivered.join(lines, "order_id", "inner")
         .join(ratings, "order_id", "left")
-        .join(person, "customer_id", "inner")
+        .groupBy("customer_id")
+        .agg(
+            F.max("order_purchase_timestamp").alias("last_purchase"),
+            F.count(F.lit(1)).alias("frequency"),
+            F.sum(F.col("order_value").cast("decimal(28,2)")).alias("monetary"),
+            F.sum("score_sum").alias("score_sum"),
+            F.sum("score_n").alias("score_n"),
+        )
     )
-    agg = fact.groupBy("customer_unique_id").agg(
-        F.max("order_purchase_timestamp").alias("last_purchase"),
-        F.count(F.lit(1)).alias("frequency"),
-        F.sum(F.col("order_value").cast("decimal(28,2)")).alias("monetary"),
+    agg = per_account.join(person, "customer_id", "inner").groupBy("customer_unique_id").agg(
+        F.max("last_purchase").alias("last_purchase"),
+        F.sum("frequency").alias("frequency"),
+        F.sum("monetary").alias("monetary"),
         F.sum("score_sum").alias("score_sum"),
         F.sum("score_n").alias("score_n"),
     )
