@@ -16,10 +16,11 @@ is bounded no matter how large the input grows.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shoplens.session import shared_dir
@@ -70,26 +71,36 @@ def number_rows(
     """
     spark = df.sparkSession
     shared_dir(spark)
+    ranges = range_count(spark, partitions)
     ranged = (
-        df.repartitionByRange(range_count(spark, partitions), *order)
+        df.repartitionByRange(ranges, *order)
         .sortWithinPartitions(*order)
         .select("*", F.spark_partition_id().alias(_PID), F.monotonically_increasing_id().alias(_MID))
-        .checkpoint(eager=True)
     )
-    ranged = ranged.withColumn(_LOCAL, F.col(_MID) - F.shiftleft(F.col(_PID).cast("bigint"), 33))
-
     dtypes = dict(df.dtypes)
-    totals = [F.count(F.lit(1)).alias("_range_rows")]
-    totals += [F.sum(c).alias(f"_range_sum_{i}") for i, (c, _) in enumerate(running)]
-    # One row per range: bounded by the range count, never by the data.
-    per_range = ranged.groupBy(_PID).agg(*totals).orderBy(_PID).collect()
+    if running:
+        ranged = ranged.checkpoint(eager=True)
+        totals = [F.count(F.lit(1)).alias("_range_rows")]
+        totals += [F.sum(c).alias(f"_range_sum_{i}") for i, (c, _) in enumerate(running)]
+        # One row per range: bounded by the range count, never by the data.
+        per_range = [
+            (r[_PID], r["_range_rows"], [r[f"_range_sum_{i}"] for i in range(len(running))])
+            for r in ranged.groupBy(_PID).agg(*totals).orderBy(_PID).collect()
+        ]
+    else:
+        # Range sizes are observed while the checkpoint is written, so no second pass is needed.
+        # histogram_numeric is exact when there are no more distinct values than bins.
+        sizes = Observation(f"ranges-{uuid.uuid4().hex[:8]}")
+        observed = ranged.observe(sizes, F.histogram_numeric(F.col(_PID), F.lit(ranges)).alias("sizes"))
+        ranged = observed.checkpoint(eager=True)
+        per_range = sorted((int(b["x"]), int(b["y"]), []) for b in (sizes.get["sizes"] or []))
+    ranged = ranged.withColumn(_LOCAL, F.col(_MID) - F.shiftleft(F.col(_PID).cast("bigint"), 33))
 
     offset_rows, seen, sums = [], 0, [None] * len(running)
-    for r in per_range:
-        offset_rows.append((r[_PID], seen, *sums))
-        seen += r["_range_rows"]
-        for i in range(len(running)):
-            v = r[f"_range_sum_{i}"]
+    for pid, rows, range_sums in per_range:
+        offset_rows.append((pid, seen, *sums))
+        seen += rows
+        for i, v in enumerate(range_sums):
             if v is not None:
                 sums[i] = v if sums[i] is None else sums[i] + v
 
