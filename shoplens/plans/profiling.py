@@ -12,6 +12,7 @@ otherwise; "delivered" means the exact status text ``delivered``.
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -233,15 +234,20 @@ def top_installments(payments: DataFrame, k: int = 5) -> DataFrame:
 
 
 def top_items(items: DataFrame, k: int = 10) -> DataFrame:
-    """The k highest-priced order lines, as the documented ad-hoc SQL query over the lines view."""
-    items.createOrReplaceTempView("order_items")
+    """The k highest-priced order lines, as the documented ad-hoc SQL query over a view of the lines.
+
+    The view gets a private name so a view the caller registered is left alone.
+    """
+    view = f"order_items_{uuid.uuid4().hex[:8]}"
+    items.createOrReplaceTempView(view)
     spark = items.sparkSession
     top = spark.sql(
         f"""
-        SELECT * FROM order_items WHERE price IS NOT NULL AND NOT isnan(price)
+        SELECT * FROM {view} WHERE price IS NOT NULL AND NOT isnan(price)
         ORDER BY price DESC, order_id, order_item_id, product_id LIMIT {int(k)}
         """
     )
+    spark.catalog.dropTempView(view)  # the query is already analysed; the view it made is no longer needed
     w = Window.orderBy(F.col("price").desc(), "order_id", "order_item_id", "product_id")
     return top.select(F.row_number().over(w).cast("int").alias("line_rank"), *items.columns)
 
