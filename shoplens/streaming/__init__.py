@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming versions of the ingest and monitoring jobs."""
