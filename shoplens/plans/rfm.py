@@ -31,7 +31,7 @@ from shoplens.functions.exprs import (
     segment_label,
 )
 from shoplens.operators.facts import add_recency, latest_purchase, rfm_customer_metrics, rfm_order_fact
-from shoplens.operators.ranking import attach_min_rank, exact_median, number_rows
+from shoplens.operators.ranking import BROADCAST_ROWS, exact_median, number_rows, value_ranks
 from shoplens.session import scratch_path
 from shoplens.sources.runs import write_run
 from shoplens.sources.sinks import csv_export
@@ -104,10 +104,18 @@ def score(metrics: DataFrame, key: str = "customer_id", *, equal_ties: bool = Fa
     if "recency" not in numbered.columns:
         # The anchor is read from the materialised customer rows, not recomputed from the facts.
         numbered = add_recency(numbered)
-    by_spend = number_rows(numbered, [F.col("monetary").asc(), F.col(key).asc()], rn="_m_pos")
-    ranked = attach_min_rank(by_spend.df, "recency", "_r_rank")
+    # The remaining rankings all start from the same materialised rows and are independent
+    # Spark jobs, so they run side by side.
+    tied = ("recency", "frequency", "monetary") if equal_ties else ("recency",)
+    with ThreadPoolExecutor(max_workers=1 + len(tied)) as pool:
+        by_spend_job = pool.submit(number_rows, numbered, [F.col("monetary").asc(), F.col(key).asc()], rn="_m_pos")
+        rank_jobs = {c: pool.submit(value_ranks, numbered, c) for c in tied}
+        ranked = by_spend_job.result().df
+        for c, job in rank_jobs.items():
+            ranks = job.result()
+            lookup = ranks.df.select(c, F.col("min_rank").alias(f"_{c[0]}_rank"))
+            ranked = ranked.join(F.broadcast(lookup) if ranks.rows <= BROADCAST_ROWS else lookup, c, "left")
     if equal_ties:
-        ranked = attach_min_rank(attach_min_rank(ranked, "frequency", "_f_rank"), "monetary", "_m_rank")
         f_pos, m_pos = F.col("_f_rank"), F.col("_m_rank")
     else:
         f_pos, m_pos = F.col("_f_pos"), F.col("_m_pos")
