@@ -64,3 +64,5 @@ FROM order_items GROUP BY 1
 """
 
 ORDERS_UPSERT_SQL = "SELECT DISTINCT * FROM customer_orders"
+
+CATALOG_TABLE_COUNTS_SQL = " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in _TABLES)

@@ -425,3 +425,14 @@ def compare_models(features: DataFrame, params: BoostParams = BoostParams(), tra
 def churn_alternative_models(spark: SparkSession, folder: str) -> DataFrame:
     features, tm = _model_for(spark, folder)
     return compare_models(features, trained=tm)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+CHURN_CLASS_WEIGHTS_SQL = """
+WITH labelled AS (""" + churn.CHURN_FEATURE_BUILD_SQL + """),
+sizes AS (SELECT churn, count(*) - CAST(floor(0.2 * count(*) + 0.5) AS BIGINT) AS train_rows FROM labelled GROUP BY churn)
+SELECT churn, train_rows,
+       CASE WHEN churn = 1 THEN (SELECT train_rows FROM sizes WHERE churn = 0) * 1.0 / train_rows ELSE 1.0 END AS weight
+FROM sizes
+"""

@@ -39,3 +39,9 @@ def test_as_of_after_last_purchase_only_shifts_recency(spark, sf001):
 def test_label_edge(spark):
     df = spark.createDataFrame([(180,), (181,)], "recency_days bigint").select(churn.churn_label().alias("c"))
     assert [r["c"] for r in df.collect()] == [0, 1]
+
+
+def test_class_weights_follow_the_exact_split_sizes(spark, folder):
+    from shoplens.plans import model
+
+    assert_same(model.churn_class_weights(spark, folder), duck(folder), model.CHURN_CLASS_WEIGHTS_SQL)

@@ -89,3 +89,7 @@ def test_orders_upsert_matches_distinct_orders(spark, folder, scratch):
     loads.orders_upsert(spark, folder, target)
     again = loads.orders_upsert(spark, folder, target)
     assert_same(again, duck(folder), loads.ORDERS_UPSERT_SQL)
+
+
+def test_catalog_counts_match_sources(spark, folder):
+    assert_same(loads.catalog_table_counts(spark, folder, _ns()), duck(folder), loads.CATALOG_TABLE_COUNTS_SQL)
