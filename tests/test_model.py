@@ -61,3 +61,10 @@ def test_scaled_inputs_have_training_mean_zero(spark, planted):
     means = scaled.agg(*[F.avg(c).alias(c) for c in churn.MODEL_INPUTS]).collect()[0]
     assert all(abs(means[c]) < 1e-9 for c in churn.MODEL_INPUTS)
     assert scaled.where(F.col("avg_review_score").isNull()).count() == 0
+
+
+def test_split_is_disjoint_and_complete(spark, planted):
+    split = model.stratified_split(planted.repartition(7))
+    assert split.count() == planted.count()
+    assert split.select("customer_id").distinct().count() == planted.count()
+    assert {r["split"] for r in split.select("split").distinct().collect()} == {"train", "test"}

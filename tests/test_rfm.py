@@ -88,3 +88,15 @@ def test_all_equal_recency_scores_five(spark):
     reviews = spark.createDataFrame([], SCHEMAS["order_reviews"])
     scored = rfm.score(rfm.rfm_metrics(orders, items, reviews))
     assert {r["R_score"] for r in scored.collect()} == {5}
+
+
+def test_scores_do_not_depend_on_partitioning(spark, sf001):
+    key = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = rfm._public(rfm.scored_customers(spark, sf001)).collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = rfm._public(rfm.scored_customers(spark, sf001)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", key)
+    assert sorted(few) == sorted(many)
