@@ -2,7 +2,7 @@
 
 The model predicts the 180-day churn label from six behaviour features
 (recency is excluded because the label is a threshold on it).  Training
-follows the original recipe: mean-fill missing inputs, standardise with the
+uses a fixed recipe: mean-fill missing inputs, standardise with the
 training split's means and population deviations, weight positives by
 negatives / positives, and fit 200 boosted trees of depth 6 with rate 0.1 and
 0.8 row and feature sampling.
@@ -44,7 +44,7 @@ PIPELINE_LAYOUT = 2
 
 @dataclass(frozen=True)
 class BoostParams:
-    """Boosted-tree settings; the defaults are the original recipe."""
+    """Boosted-tree settings; the defaults are the standard churn recipe (200 rounds, depth 6, rate 0.1)."""
 
     rounds: int = 200
     max_depth: int = 6
