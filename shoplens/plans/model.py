@@ -351,7 +351,7 @@ def cross_validate(
     depths: Sequence[int] = (3, 6),
     rounds: Sequence[int] = (50, 200),
     k: int = 3,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Mean validation AUC over k stratified folds of the training rows for each (depth, rounds).
 
@@ -372,7 +372,9 @@ def cross_validate(
         model = est.fit(folded.where(F.col("fold") != F.lit(fold)))
         return depth, n_rounds, _auc_of(model, folded.where(F.col("fold") == F.lit(fold)))
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+    # Each boosted-tree fit is a long chain of small Spark jobs; running several at once keeps
+    # the executors busy between the jobs of any one fit.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
         results = list(pool.map(run, tasks))
     means: dict[tuple[int, int], list[float]] = {}
     for depth, n_rounds, auc in results:
