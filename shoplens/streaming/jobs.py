@@ -83,21 +83,32 @@ def ingest_orders(spark: SparkSession, folder: str, target: str, checkpoint: str
 
 
 def account_totals(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    orders_table: str | None = None,
 ) -> DataFrame:
     """Per account: line rows, distinct orders, spend and latest purchase, kept current as lines stream in.
 
     Lines are joined to the (deduplicated) order table to find their account;
     a second branch of the same stream, deduplicated on order_id, counts each
-    order once.  Both feed one keyed aggregation in update mode.
+    order once.  Both feed one keyed aggregation in update mode.  The order
+    table is read again for every micro-batch; pass ``orders_table``, the
+    table that ``ingest_orders`` keeps (one row per order), to skip
+    deduplicating the raw export each time.
     """
     use_disk_state(spark)
-    orders = (
-        spark.read.schema(SCHEMAS["customer_orders"])
-        .parquet(table_path(folder, "customer_orders"))
-        .select("order_id", "customer_id", "order_purchase_timestamp")
-        .dropDuplicates(["order_id"])
-    )
+    if orders_table is not None:
+        orders = spark.read.parquet(orders_table).select("order_id", "customer_id", "order_purchase_timestamp")
+    else:
+        orders = (
+            spark.read.schema(SCHEMAS["customer_orders"])
+            .parquet(table_path(folder, "customer_orders"))
+            .select("order_id", "customer_id", "order_purchase_timestamp")
+            .dropDuplicates(["order_id"])
+        )
     lines = table_stream(spark, folder, "order_items", max_files).join(orders, "order_id", "inner")
     per_line = lines.select(
         "customer_id",

@@ -64,3 +64,7 @@ def test_restart_from_checkpoint_neither_loses_nor_doubles(spark, tiny, scratch)
     rerun = jobs.account_totals(spark, landing, totals_target, totals_ck)
     rerun2 = jobs.account_totals(spark, landing, totals_target, totals_ck)
     assert sorted(rerun.collect()) == sorted(rerun2.collect())
+    from_ingested = jobs.account_totals(
+        spark, landing, os.path.join(scratch, "acct2"), os.path.join(scratch, "acct2_ck"), orders_table=target
+    )
+    assert sorted(from_ingested.collect()) == sorted(rerun.collect())
