@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+_SETUP = threading.Lock()
 
 
 def build_session(master: str = "local[*]", partitions: int = 8, app: str = "shoplens") -> SparkSession:
@@ -48,6 +50,12 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    with _SETUP:
+        return sc.getCheckpointDir() or _choose_shared_dir(spark)
+
+
+def _choose_shared_dir(spark: SparkSession) -> str:
+    sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if configured:
         sc.setCheckpointDir(configured)
