@@ -40,19 +40,13 @@ def distinct_orders(orders: DataFrame, columns: tuple[str, ...] = ORDER_COLUMNS)
     """One row per order_id with ``copies``, the number of repeated export rows.
 
     Rows sharing an order_id are copies of each other, so grouping on the key
-    and all kept columns yields one row per order.  The rows are first
-    hash-partitioned on order_id alone: the grouping then needs no further
-    shuffle, runs as a hash aggregate (only a count is kept per group, no
-    string buffers), and the joins on order_id that follow reuse the same
-    partitioning.
+    and all kept columns yields one row per order.  Only a count is kept per
+    group, so this runs as a hash aggregate, and its map-side partial step
+    collapses copies before the shuffle: an order repeated across a large
+    share of the export costs no more than any other.
     """
     present = [c for c in columns if c in orders.columns]
-    return (
-        orders.select("order_id", *present)
-        .repartition("order_id")
-        .groupBy("order_id", *present)
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
+    return orders.select("order_id", *present).groupBy("order_id", *present).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def item_totals(items: DataFrame) -> DataFrame:

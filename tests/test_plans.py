@@ -53,3 +53,20 @@ def _windows_fed_by_one_partition(plan: str) -> list[str]:
 )
 def test_no_window_over_customers_in_one_partition(spark, tiny, build):
     assert _windows_fed_by_one_partition(_plan(build(spark, tiny))) == []
+
+
+def test_repeated_orders_collapse_before_the_shuffle(spark):
+    from shoplens.operators.facts import distinct_orders
+    from shoplens.sources.tables import SCHEMAS
+
+    # made-up export where one order is copied over and over
+    rows = [("hot", "c1", "delivered", None, None, None, None, None)] * 50 + [
+        (f"o{i}", "c2", "delivered", None, None, None, None, None) for i in range(10)
+    ]
+    orders = spark.createDataFrame(rows, SCHEMAS["customer_orders"])
+    plan = _plan(distinct_orders(orders))
+    partial = plan.find("partial_count")
+    exchange = plan.find("Exchange hashpartitioning")
+    assert partial > exchange > 0  # the partial count sits below (after, in the text) the exchange
+    got = {r["order_id"]: r["copies"] for r in distinct_orders(orders).collect()}
+    assert got["hot"] == 50 and len(got) == 11
