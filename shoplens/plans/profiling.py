@@ -260,16 +260,18 @@ def delivered_lines(orders: DataFrame, items: DataFrame, customers: DataFrame) -
 
     ``weight`` is how many joined rows carry that value: repeated order rows
     and repeated account rows multiply a line, and orders of unknown accounts
-    drop out.  Lines are counted per (account, value) before the account
-    lookup, so an account holding a large share of all orders joins as one
-    row per distinct value instead of one per line.
+    drop out.  Lines are counted per (order, value) and then per (account,
+    value) before the account lookup, so neither a huge order nor an account
+    holding a large share of all orders ever joins line by line.
     """
     o = distinct_orders(orders.where(_is_delivered()).select("order_id", "customer_id"), ("customer_id",))
+    # Lines are first counted per (order, value): an order with a huge number of lines joins as
+    # one row per distinct value.
+    line_counts = items.groupBy("order_id", line_value().alias("value")).agg(F.count(F.lit(1)).alias("_lines"))
     per_account = (
-        items.select("order_id", line_value().alias("value"))
-        .join(o, "order_id", "inner")
+        line_counts.join(o, "order_id", "inner")
         .groupBy("customer_id", "value")
-        .agg(F.sum("copies").alias("_n"))
+        .agg(F.sum(F.col("_lines") * F.col("copies")).alias("_n"))
     )
     accounts = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_acct_rows"))
     return per_account.join(accounts, "customer_id", "inner").select(
