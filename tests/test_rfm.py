@@ -31,6 +31,7 @@ REPORTS = [
     (rfm.pareto_revenue_share, rfm.PARETO_REVENUE_SHARE_SQL),
     (rfm.segment_top_states, rfm.SEGMENT_TOP_STATES_SQL),
     (rfm.segment_members, rfm.SEGMENT_MEMBERS_SQL),
+    (rfm.segment_state_labels, rfm.SEGMENT_STATE_LABELS_SQL),
 ]
 
 
