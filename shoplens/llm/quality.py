@@ -44,32 +44,39 @@ RULES = (
 )
 
 
+def _computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with columns that are computed once.
+
+    A plain select lets the optimizer copy their expressions into every place
+    that uses them, such as a later filter, and even into loops over words.
+    """
+    return df.select("*", F.inline_outer(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def measured(docs: DataFrame) -> DataFrame:
     """``docs`` with the counts that rules refer to; see ``judged``."""
     text = F.coalesce("text", F.lit(""))
     has_word = r"[^\x20\x09-\x0D]"
-    split = docs.select(
-        "*",
-        F.length(F.translate(text, SPACES, "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("_words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(has_word)).alias("_lines"),
+    split = _computed(
+        docs,
+        word_chars=F.length(F.translate(text, SPACES, "")).cast("long"),
+        n_symbols=(F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
+        _words=F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""),
+        _lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(has_word)),
     )
     # Windows of three words as (hash, position), sorted so that equal windows are neighbours.
     window = F.transform(
         F.slice("_words", F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0))),
         lambda w, i: F.struct(F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)).alias("h"), i.alias("i")),
     )
-    counted = split.select(
-        *docs.columns,
-        "word_chars",
-        "n_symbols",
-        F.size("_words").cast("long").alias("n_words"),
-        F.size("_lines").cast("long").alias("n_lines"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter("_words", lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
-        F.sort_array(window).alias("_windows"),
-    )
+    counted = _computed(
+        split,
+        n_words=F.size("_words").cast("long"),
+        n_lines=F.size("_lines").cast("long"),
+        n_dup_lines=(F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+        n_stop_words=F.size(F.filter("_words", lambda w: w.isin(STOP_WORDS))).cast("long"),
+        _windows=F.sort_array(window),
+    ).drop("_words", "_lines")
     repeated = F.filter(
         "_windows",
         lambda s, k: F.coalesce(s.h == F.get("_windows", k - 1).h, F.lit(False))
@@ -82,7 +89,7 @@ def measured(docs: DataFrame) -> DataFrame:
         lambda a, i: F.struct(i.alias("last"), (a.n + F.least(F.lit(3), i - a.last)).alias("n")),
         lambda a: a.n.cast("long"),
     )
-    return counted.select("*", covered.alias("n_repeat_words")).drop("_windows")
+    return _computed(counted, n_repeat_words=covered).drop("_windows")
 
 
 def _passes(rule: Rule) -> Column:
