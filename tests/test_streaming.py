@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def _split_into_files(spark, tiny, scratch, name, parts):
 def _land(spark, src_folder, table_dir):
     for f in os.listdir(src_folder):
         if f.endswith(".parquet"):
-            os.link(os.path.join(src_folder, f), os.path.join(table_dir, f"{os.path.basename(src_folder)}-{f}"))
+            shutil.copy(os.path.join(src_folder, f), os.path.join(table_dir, f"{os.path.basename(src_folder)}-{f}"))
 
 
 def test_restart_from_checkpoint_neither_loses_nor_doubles(spark, tiny, scratch):
@@ -59,8 +60,8 @@ def test_restart_from_checkpoint_neither_loses_nor_doubles(spark, tiny, scratch)
     assert final.groupBy("order_id").count().where("count > 1").count() == 0
 
     totals_target, totals_ck = os.path.join(scratch, "acct"), os.path.join(scratch, "acct_ck")
-    os.link(os.path.join(tiny, "order_items.parquet"), os.path.join(landing, "order_items.parquet"))
-    os.link(os.path.join(tiny, "customer_orders.parquet"), os.path.join(landing, "customer_orders_static.parquet"))
+    shutil.copy(os.path.join(tiny, "order_items.parquet"), os.path.join(landing, "order_items.parquet"))
+    shutil.copy(os.path.join(tiny, "customer_orders.parquet"), os.path.join(landing, "customer_orders_static.parquet"))
     rerun = jobs.account_totals(spark, landing, totals_target, totals_ck)
     rerun2 = jobs.account_totals(spark, landing, totals_target, totals_ck)
     assert sorted(rerun.collect()) == sorted(rerun2.collect())
