@@ -35,6 +35,8 @@ _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, PLACES, dtype=np.uint64
 # A run keeps a pair at the similarity bound together down to a small bucket at least this often.
 RUN_RECALL = 0.35
 SMALL = 32
+# Document ids that may be broadcast: 8 bytes each, some 50 MB with their hash table.
+MOST_SENT = 2_000_000
 # Sketches of pairs at the bound differ from it by three standard deviations at most.
 _SLACK = 3 / math.sqrt(PLACES) / 2
 
@@ -85,7 +87,7 @@ def sampled_places(path: int, similarity: float) -> np.ndarray:
 
 
 def next_paths(path: int, place: int, values: np.ndarray) -> np.ndarray:
-    step = np.uint64(path) * np.uint64(_ODD[2]) + np.uint64(place + 1)
+    step = np.uint64((path * _ODD[2] + place + 1) % (1 << 64))
     return _mixed(_mixed(np.atleast_1d(step)) + values.astype(np.uint64) * np.uint64(_ODD[3]))
 
 
@@ -265,6 +267,11 @@ def _join_buckets(members: DataFrame, texts: DataFrame, similarity: float) -> Da
     return rows.repartition("path").sortWithinPartitions("path", "id").mapInArrow(join, "a long, b long").distinct()
 
 
+def _looked_up(ids: DataFrame) -> DataFrame:
+    """A column of ids, sent to every executor if it is counted to be small, so that texts stay where they are."""
+    return F.broadcast(ids) if ids.count() <= MOST_SENT else ids
+
+
 def _checked(links: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
     """The links whose full shingle sets are similar enough."""
     needed = links.select(F.col("a").alias("doc_id")).union(links.select("b")).distinct()
@@ -278,7 +285,7 @@ def _checked(links: DataFrame, docs: DataFrame, words: int, similarity: float) -
                 values = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(runs).view(np.int32)))
                 yield pa.RecordBatch.from_arrays([some.column("doc_id"), values], ["id", "runs"])
 
-    found = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(sets, "id long, runs array<int>")
+    found = docs.select("doc_id", "text").join(_looked_up(needed), "doc_id", "left_semi").mapInArrow(sets, "id long, runs array<int>")
     found = found.dropDuplicates(["id"])
     both = links.join(found.toDF("a", "runs_a"), "a").join(found.toDF("b", "runs_b"), "b")
     common = F.size(F.array_intersect("runs_a", "runs_b"))
@@ -286,7 +293,7 @@ def _checked(links: DataFrame, docs: DataFrame, words: int, similarity: float) -
 
 
 def near_duplicates(
-    docs: DataFrame, *, similarity: float = 0.8, words: int = 5, recall: float = 0.99, bucket: int = 4096
+    docs: DataFrame, *, similarity: float = 0.8, words: int = 5, recall: float = 0.99, bucket: int = 16384
 ) -> DataFrame:
     """Classes of near-duplicate documents: doc_id, ``class_id`` and ``n_links``, one row per row of ``docs``.
 
@@ -302,7 +309,9 @@ def near_duplicates(
 
     A similar pair meets with probability ``recall`` or more; classes lose less,
     as they need one chain of links.  Buckets over ``bucket`` texts are split
-    across the cluster before a task compares them.
+    across the cluster before a task compares them.  In such a group, texts that
+    are almost the same as its leader go no further, so a text that is similar
+    to one of those alone can miss its class.
     """
     spark = docs.sparkSession
 
@@ -341,7 +350,9 @@ def near_duplicates(
 def without_near_duplicates(docs: DataFrame, **options: object) -> DataFrame:
     """``docs`` with one document of each class: the one with the smallest id.  Rows without an id stay."""
     spare = near_duplicates(docs, **options).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    spare.write.parquet(path := scratch_path(docs.sparkSession, "spare"))
+    spare = docs.sparkSession.read.schema(spare.schema).parquet(path)
+    return docs.join(_looked_up(spare), "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
