@@ -135,14 +135,13 @@ def pack_documents(
     no pieces.  Every id of a document lies in exactly one piece; ``ids`` holds
     those of the piece as little-endian unsigned 32-bit integers.
 
-    Documents are ordered by a min-hash of their vocabulary, so that documents
-    that share words meet in one task, and ties by id, so that a large group of
-    copies spreads over tasks.  A task indexes ``shard_tokens`` tokens at a
+    Documents are ordered by the first of their words in byte order, so that
+    documents with rare words in common tend to meet in one task, and ties by
+    id, so that a large group of copies spreads over tasks.  A task indexes ``shard_tokens`` tokens at a
     time, which bounds its memory at any size of the input.
     """
-    words = F.split(F.coalesce("text", F.lit("")), " ")
-    vocabulary = F.array_min(F.transform(words, lambda w: F.xxhash64(w)))
-    near = docs.select("doc_id", "text", vocabulary.alias("vocabulary")).repartitionByRange("vocabulary", "doc_id")
+    first_word = F.array_min(F.split(F.coalesce("text", F.lit("")), " "))
+    near = docs.select("doc_id", "text", first_word.alias("first_word")).repartitionByRange("first_word", "doc_id")
     schema = PIECES.format(id=docs.schema["doc_id"].dataType.simpleString())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

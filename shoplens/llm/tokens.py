@@ -12,7 +12,7 @@ from __future__ import annotations
 import functools
 import os
 import re
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ _PIECES = re.compile(r"\s*\S+|\s+")
 # White space to Python's patterns but not to Unicode's White_Space property.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _PROBE = "Don't  stop,\n\n it's 1,234.5 times\tthe  <b>É́té</b>-ID's!?  \r\n ok   end \n"
-_SLICE_CHARS = 1_000_000
+_SLICE_CHARS = 2_000_000
 
 
 class _Numbered(dict):
@@ -47,15 +47,24 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._keep_chars = keep_chars
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._forget()
-        whole = self._whole([_PROBE])[0]
-        self._by_piece = np.array_equal(whole, self._from_pieces([_PROBE])[0])
-
-    def _forget(self) -> None:
         self._numbers = _Numbered()
         self._flat = np.empty(0, self.dtype)
         self._starts = np.zeros(1, np.int64)
         self._chars = 0
+        # Where white space leaves no trace in the ids, pieces need not carry it.
+        spaceless = np.array_equal(self._whole([" a"])[0], self._whole(["a"])[0])
+        self._cut = str.split if spaceless else _PIECES.findall
+        whole = self._whole([_PROBE])[0]
+        self._by_piece = np.array_equal(whole, self._from_pieces([_PROBE])[0])
+
+    def _forget(self) -> None:
+        """Keep the earliest quarter of the pieces: frequent ones appear early."""
+        kept = len(self._numbers) // 4
+        early = _Numbered(zip(islice(self._numbers, kept), range(kept), strict=False))
+        self._numbers = early
+        self._starts = self._starts[: kept + 1].copy()
+        self._flat = self._flat[: self._starts[-1]].copy()
+        self._chars = sum(map(len, early))
 
     def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -67,12 +76,12 @@ class Encoder:
         if self._chars > self._keep_chars:
             self._forget()
         known = len(self._numbers)
-        per_text = [_PIECES.findall(t) for t in texts]
+        per_text = [self._cut(t) for t in texts]
         sizes = np.fromiter(map(len, per_text), np.int64, len(texts))
         pieces = chain.from_iterable(per_text)
         numbers = np.fromiter(map(self._numbers.__getitem__, pieces), np.int64, int(sizes.sum()))
         if len(self._numbers) > known:
-            new = list(self._numbers)[known:]
+            new = list(islice(self._numbers, known, None))
             flat, counts = self._whole(new)
             self._chars += sum(map(len, new))
             self._flat = np.concatenate([self._flat, flat])
