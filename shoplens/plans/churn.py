@@ -111,7 +111,7 @@ def build_feature_table(spark: SparkSession, folder: str, out_dir: str | None =
     """Write the feature table (Parquet and CSV) as the newest run; return it and its class counts."""
     out_dir = out_dir or scratch_path(spark, "churn-features")
     written = spark.read.parquet(write_run(features_from(spark, folder), os.path.join(out_dir, "churn_features")))
-    csv_export(written, os.path.join(out_dir, "churn_features_csv"), single_file=True)
+    csv_export(written, os.path.join(out_dir, "churn_features_csv"))
     classes = write_run(class_distribution(written), os.path.join(out_dir, "class_counts"))
     return written, spark.read.parquet(classes)
 

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from shoplens.functions.exprs import money
 from shoplens.session import shared_dir
 from shoplens.sources.runs import read_current, write_run
 from shoplens.sources.tables import SCHEMAS, TABLE_NAMES, table_path
@@ -184,7 +183,7 @@ def resume_ingest(spark: SparkSession, sources: Sequence[Source], namespace: str
 
 def line_outcome() -> "F.Column":
     """'price' when the price is missing or not positive, else 'freight' when freight is missing or negative, else 'clean'."""
-    price, freight = money("price"), money("freight_value")
+    price, freight = F.col("price"), F.col("freight_value")
     return (
         F.when(price.isNull() | (price <= 0), F.lit("price"))
         .when(freight.isNull() | (freight < 0), F.lit("freight"))

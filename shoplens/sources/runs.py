@@ -14,8 +14,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 RUN = "run"
 
@@ -45,15 +43,19 @@ def write_run(
     return path
 
 
+def current_run(spark: SparkSession, base: str) -> str | None:
+    """The folder of the newest complete run under ``base``.
+
+    Spark's writer leaves ``_SUCCESS`` when all of a run is in place, so a run
+    that broke off is passed over, and no earlier run is opened.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{RUN}=*/_SUCCESS")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [str(status.getPath().getParent()) for status in files.globStatus(path) or []]
+    return max(found, default=None)
+
+
 def read_current(spark: SparkSession, base: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame | None:
-    """The newest run under ``base`` (None when there is none yet)."""
-    try:
-        runs = spark.read.format(fmt).options(**(options or {})).load(base)
-    except AnalysisException:
-        return None
-    if RUN not in runs.columns:
-        return None
-    latest = runs.agg(F.max(RUN)).collect()[0][0]
-    if latest is None:
-        return None
-    return runs.where(F.col(RUN) == F.lit(latest)).drop(RUN)
+    """The newest complete run under ``base``, which may be empty (None when there is none yet)."""
+    path = current_run(spark, base)
+    return None if path is None else spark.read.format(fmt).options(**(options or {})).load(path)

@@ -18,3 +18,13 @@ def test_newest_run_is_current_and_old_runs_remain(spark, scratch):
     assert sorted(r["v"] for r in read_current(spark, base).collect()) == [2, 3]
     assert [r["v"] for r in spark.read.parquet(first).collect()] == [1]
     assert len([d for d in os.listdir(base) if d.startswith("run=")]) == 2
+
+
+def test_empty_table_replaces_and_broken_run_is_ignored(spark, scratch):
+    base = os.path.join(scratch, "table")
+    write_run(spark.range(5), base)
+    write_run(spark.range(0), base)
+    assert read_current(spark, base).count() == 0
+    broken = write_run(spark.range(9), base)
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    assert read_current(spark, base).count() == 0
