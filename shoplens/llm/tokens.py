@@ -22,6 +22,8 @@ _PIECES = re.compile(r"\s*\S+|\s+")
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _PROBE = "Don't  stop,\n\n it's 1,234.5 times\tthe  <b>É́té</b>-ID's!?  \r\n ok   end \n"
 _SLICE_CHARS = 2_000_000
+# A control character that stands between words which are encoded together.
+_MARK, _TOGETHER = "\x02", 64
 
 
 class _Numbered(dict):
@@ -54,6 +56,8 @@ class Encoder:
         # Where white space leaves no trace in the ids, pieces need not carry it.
         spaceless = np.array_equal(self._whole([" a"])[0], self._whole(["a"])[0])
         self._cut = str.split if spaceless else _PIECES.findall
+        mark = self._whole([_MARK])[0]
+        self._mark = int(mark[0]) if spaceless and len(mark) == 1 else None
         whole = self._whole([_PROBE])[0]
         self._by_piece = np.array_equal(whole, self._from_pieces([_PROBE])[0])
 
@@ -72,6 +76,17 @@ class Encoder:
         flat = np.fromiter(chain.from_iterable(found), self.dtype, int(counts.sum()))
         return flat, counts
 
+    def _new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``_whole`` for many short pieces: a call for several at a time, with a mark after each, costs less."""
+        if self._mark is None:
+            return self._whole(pieces)
+        groups = [pieces[i : i + _TOGETHER] for i in range(0, len(pieces), _TOGETHER)]
+        flat, _ = self._whole([f" {_MARK} ".join([*group, ""]) for group in groups])
+        marks = np.flatnonzero(flat == self._mark)
+        if len(marks) != len(pieces):  # a piece holds the mark itself
+            return self._whole(pieces)
+        return np.delete(flat, marks), np.diff(marks, prepend=-1) - 1
+
     def _from_pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if self._chars > self._keep_chars:
             self._forget()
@@ -82,7 +97,7 @@ class Encoder:
         numbers = np.fromiter(map(self._numbers.__getitem__, pieces), np.int64, int(sizes.sum()))
         if len(self._numbers) > known:
             new = list(islice(self._numbers, known, None))
-            flat, counts = self._whole(new)
+            flat, counts = self._new(new)
             self._chars += sum(map(len, new))
             self._flat = np.concatenate([self._flat, flat])
             self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(counts)])
