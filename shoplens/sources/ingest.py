@@ -1,10 +1,11 @@
 """Loading the marketplace export into catalog tables, with an audit, resume and validation.
 
-Each source table is read under its declared schema and written as Parquet to
-a *load folder* named by a fingerprint of the source (table name, source
-files, row count and schema), then registered in the catalog namespace.  The
-catalog entry is switched only after the write has committed, so a reader
-never sees a half-written table as loaded.  Running the load again finds the
+Each source table is checked against its declared columns, keeps any others it
+has, and is written as Parquet to a *load folder* named by a fingerprint of the
+source (table name, schema, and each file's name, size, time of change and
+rows), then registered in the catalog namespace.  The catalog entry is switched
+only after the write has committed, so a reader never sees a half-written table
+as loaded.  Running the load again finds the
 folder already complete (same fingerprint, same row count) and only
 re-registers it, which makes reruns idempotent and lets an interrupted load
 resume: tables that finished are skipped, missing or partial ones are
@@ -22,15 +23,16 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from shoplens.session import shared_dir
-from shoplens.sources.runs import read_current, write_run
-from shoplens.sources.tables import SCHEMAS, TABLE_NAMES, table_path
+from shoplens.sources.runs import ensure_namespace, read_current, register, write_run
+from shoplens.sources.tables import SCHEMAS, TABLE_NAMES, check_columns, table_path
 
+# Texts that stand for a missing value in CSV columns of other types than text.
+MISSING = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 AUDIT_SCHEMA = "table STRING, status STRING, rows BIGINT, columns INT, error STRING"
 
 
@@ -45,11 +47,27 @@ class Source:
     options: dict[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.format(self.fmt).options(**self.options)
-        schema = self.schema if self.schema is not None else SCHEMAS.get(self.name)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.load(self.path)
+        """All columns of the source; raises if a declared one is missing or has another type."""
+        found = spark.read.format(self.fmt).options(**self.options).load(self.path)
+        declared = self.schema if self.schema is not None else SCHEMAS.get(self.name)
+        if declared is None:
+            return found
+        if self.fmt == "csv":
+            kinds = {f.name: f.dataType for f in declared}
+            found = found.select([_typed(name, kinds.get(name, T.StringType())) for name in found.columns])
+        check_columns(found.schema, declared)
+        return found
+
+
+def _typed(name: str, kind: T.DataType) -> Column:
+    """A CSV text column in its declared type; a value that does not fit fails the read instead of vanishing."""
+    text = F.col(f"`{name}`")
+    if isinstance(kind, T.StringType):
+        return text
+    given = F.when(~F.trim(text).isin(*MISSING), text)
+    value = given.try_cast(kind)
+    unread = F.raise_error(F.concat(F.lit(f"{name} cannot hold the value "), given)).cast(kind)
+    return F.when(given.isNull() | value.isNotNull(), value).otherwise(unread).alias(name)
 
 
 def csv_options(multiline: bool = True) -> dict[str, str]:
@@ -64,17 +82,13 @@ def marketplace_sources(folder: str, fmt: str = "parquet") -> list[Source]:
     return [Source(n, table_path(folder, n)) for n in TABLE_NAMES]
 
 
-def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> str:
-    """Create the catalog namespace (under the shared folder unless a location is given); return its location."""
-    location = location or f"{shared_dir(spark).rstrip('/')}/catalog/{namespace}.db"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
-    return location
-
-
-def _fingerprint(src: Source, df: DataFrame, rows: int) -> str:
-    files = "\n".join(sorted(df.inputFiles()))
-    text = f"{src.name}|{src.fmt}|{files}|{rows}|{df.schema.json()}"
-    return hashlib.sha256(text.encode()).hexdigest()[:16]
+def load_folder(src: Source, df: DataFrame, location: str) -> tuple[str, int]:
+    """Where this state of the source is loaded to, and its number of rows."""
+    file = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    files = df.select(*file).groupBy("file_path", "file_size", "file_modification_time").agg(F.count("*").alias("n"))
+    state = files.agg(F.sum("n"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    text = f"{src.name}|{src.fmt}|{src.path}|{state[1]}|{df.schema.json()}"
+    return f"{location.rstrip('/')}/{src.name}/load-{hashlib.sha256(text.encode()).hexdigest()[:16]}", state[0] or 0
 
 
 def _completed_run(spark: SparkSession, target: str, rows: int) -> str | None:
@@ -91,18 +105,20 @@ def _completed_run(spark: SparkSession, target: str, rows: int) -> str | None:
     return None
 
 
-def register(spark: SparkSession, namespace: str, name: str, path: str) -> None:
-    """Point the catalog table ``namespace.name`` at a completed load folder."""
-    spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
-    spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet")
+def error_text(exc: Exception) -> str:
+    """The error and what caused it; Spark's first message often names only the call that failed."""
+    java, found = getattr(exc, "java_exception", None) or getattr(exc, "_origin", None), []
+    while java is not None:
+        found.append(java.toString())
+        java = java.getCause()
+    return "\ncaused by: ".join(dict.fromkeys(found)) or str(exc) or type(exc).__name__
 
 
 def load_table(spark: SparkSession, src: Source, namespace: str, location: str) -> tuple:
     """Load one source into the namespace; returns its audit row."""
     try:
         df = src.read(spark)
-        rows = df.count()
-        target = f"{location.rstrip('/')}/{src.name}/load-{_fingerprint(src, df, rows)}"
+        target, rows = load_folder(src, df, location)
         path = _completed_run(spark, target, rows)
         if path is None:
             path = write_run(df, target)
@@ -116,8 +132,7 @@ def load_table(spark: SparkSession, src: Source, namespace: str, location: str)
         register(spark, namespace, src.name, path)
         return (src.name, "success", written_rows, len(written.columns), None)
     except Exception as exc:
-        message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-        return (src.name, "failed", 0, 0, message[:500])
+        return (src.name, "failed", 0, 0, error_text(exc))
 
 
 def bulk_ingest(
@@ -192,15 +207,15 @@ def line_outcome() -> "F.Column":
 
 
 def validated_load(items: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Split order lines into a clean table and a quarantine table with a reason, in one pass.
+    """Write order lines to a clean table, and to a quarantine table with a ``reason``.
 
-    Rows are written once, partitioned by outcome, so the two tables together
-    hold every input row exactly once.  Returns (clean, quarantine, counts).
+    Together they hold every input row exactly once.  Returns (clean, quarantine, counts).
     """
     spark = items.sparkSession
-    path = write_run(items.withColumn("outcome", line_outcome()), f"{out_dir.rstrip('/')}/order_items_checked", partition_by=["outcome"])
-    checked = spark.read.parquet(path)
-    clean = checked.where(F.col("outcome") == F.lit("clean")).drop("outcome")
-    quarantine = checked.where(F.col("outcome") != F.lit("clean")).withColumnRenamed("outcome", "reason")
-    counts = checked.groupBy("outcome").agg(F.count(F.lit(1)).alias("line_rows")).orderBy("outcome")
+    base, outcome = out_dir.rstrip("/"), line_outcome()
+    clean_path = write_run(items.where(outcome == "clean"), f"{base}/order_items")
+    quarantine_path = write_run(items.withColumn("reason", outcome).where("reason <> 'clean'"), f"{base}/order_items_quarantine")
+    clean, quarantine = spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
+    outcomes = clean.select(F.lit("clean").alias("outcome")).union(quarantine.select("reason"))
+    counts = outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("line_rows")).orderBy("outcome")
     return clean, quarantine, counts

@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.session import shared_dir
+
 RUN = "run"
 
 
@@ -43,6 +45,30 @@ def write_run(
     return path
 
 
+def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> str:
+    """Create the catalog namespace (under the shared folder unless a location is given); return its location."""
+    location = location or f"{shared_dir(spark).rstrip('/')}/catalog/{namespace}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
+    return location
+
+
+def register(spark: SparkSession, namespace: str, name: str, path: str) -> None:
+    """Let ``namespace.name`` show the Parquet run at ``path``.
+
+    The name is a view, which the catalog replaces in one step: readers see
+    the earlier run or this one, and keep the earlier one if this call fails.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+
+
+def publish(df: DataFrame, base: str, namespace: str, name: str) -> DataFrame:
+    """Write ``df`` as a new run under ``base``, show it as ``namespace.name`` and return the written rows."""
+    spark, path = df.sparkSession, write_run(df, base)
+    ensure_namespace(spark, namespace)
+    register(spark, namespace, name, path)
+    return spark.read.parquet(path)
+
+
 def current_run(spark: SparkSession, base: str) -> str | None:
     """The folder of the newest complete run under ``base``.
 

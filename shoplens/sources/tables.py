@@ -1,7 +1,8 @@
 """Declared schemas of the eight marketplace tables and a loader for them.
 
 Tables are read from a folder holding one Parquet file (or folder) per table,
-named ``<table>.parquet``.  Readers select only the columns a job uses, so the
+named ``<table>.parquet``, or from the catalog namespace that they were loaded
+into, written ``catalog:<namespace>``.  Readers select only the columns a job uses, so the
 Parquet scan prunes the rest and pushes filters down.
 """
 
@@ -57,6 +58,19 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+CATALOG = "catalog:"
+
+
+def check_columns(found: T.StructType, declared: T.StructType) -> None:
+    """Raise if a declared column is missing or has another type; further columns may be there."""
+    kinds = {f.name: f.dataType for f in found}
+    wrong = [
+        f"{f.name} is {kinds[f.name].simpleString()} instead of {f.dataType.simpleString()}" if f.name in kinds else f"{f.name} is missing"
+        for f in declared
+        if kinds.get(f.name) != f.dataType
+    ]
+    if wrong:
+        raise ValueError(f"the table does not have its declared columns: {', '.join(wrong)}")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -64,12 +78,17 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One marketplace table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """The declared columns of one marketplace table, from a folder or a catalog namespace."""
+    if folder.startswith(CATALOG):
+        found = spark.table(f"`{folder.removeprefix(CATALOG)}`.`{name}`")
+    else:
+        found = spark.read.parquet(table_path(folder, name))
+    check_columns(found.schema, SCHEMAS[name])
+    return found.select(SCHEMAS[name].names)
 
 
 class Tables:
-    """Lazy accessor for the marketplace tables of one folder.
+    """Lazy accessor for the marketplace tables of one folder or catalog namespace.
 
     ``Tables(spark, folder).order_items`` returns the DataFrame; nothing is
     read until a job runs an action.

@@ -51,7 +51,8 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | N
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if os.path.isfile(path):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
@@ -61,11 +62,13 @@ def _run(query_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _log_each_batch(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_changes(batch, target, batch_id)
-
-    return write
+def _kept_current(totals: DataFrame, target: str, checkpoint: str, keys: list[str]) -> DataFrame:
+    """Take in what has arrived and return the current row of each key; no rows if nothing ever arrived."""
+    spark = totals.sparkSession
+    log = totals.writeStream.outputMode("update").foreachBatch(lambda batch, number: append_changes(batch, target, number))
+    _run(log, checkpoint)
+    current = read_latest(spark, target, keys)
+    return spark.createDataFrame([], totals.schema) if current is None else current
 
 
 # ---------------------------------------------------------------- order ingest
@@ -92,12 +95,11 @@ def account_totals(
 ) -> DataFrame:
     """Per account: line rows, distinct orders, spend and latest purchase, kept current as lines stream in.
 
-    Lines are joined to the (deduplicated) order table to find their account;
-    a second branch of the same stream, deduplicated on order_id, counts each
-    order once.  Both feed one keyed aggregation in update mode.  The order
-    table is read again for every micro-batch; pass ``orders_table``, the
-    table that ``ingest_orders`` keeps (one row per order), to skip
-    deduplicating the raw export each time.
+    The stream keeps totals per order.  Orders, and with them the accounts, are
+    looked up when the table is read, so lines may arrive before their order
+    and count once it is there.  Pass ``orders_table``, the table that
+    ``ingest_orders`` keeps (one row per order), to skip deduplicating the raw
+    export each time.
     """
     use_disk_state(spark)
     if orders_table is not None:
@@ -109,40 +111,20 @@ def account_totals(
             .select("order_id", "customer_id", "order_purchase_timestamp")
             .dropDuplicates(["order_id"])
         )
-    lines = table_stream(spark, folder, "order_items", max_files).join(orders, "order_id", "inner")
-    per_line = lines.select(
-        "customer_id",
-        F.lit(1).alias("line"),
-        F.lit(0).alias("new_order"),
-        line_value().cast("decimal(28,2)").alias("value"),
-        "order_purchase_timestamp",
-    )
-    first_line = lines.dropDuplicates(["order_id"]).select(
-        "customer_id",
-        F.lit(0).alias("line"),
-        F.lit(1).alias("new_order"),
-        F.lit(None).cast("decimal(28,2)").alias("value"),
-        "order_purchase_timestamp",
+    lines = table_stream(spark, folder, "order_items", max_files).groupBy("order_id").agg(
+        F.count("*").alias("line_rows"), F.sum(line_value().cast("decimal(28,2)")).alias("spend")
     )
-    totals = (
-        per_line.unionByName(first_line)
+    return (
+        _kept_current(lines, target, checkpoint, ["order_id"])
+        .join(orders, "order_id")
         .groupBy("customer_id")
         .agg(
-            F.sum("line").cast("bigint").alias("line_rows"),
-            F.sum("new_order").cast("bigint").alias("orders"),
-            F.sum("value").alias("spend"),
+            F.sum("line_rows").alias("line_rows"),
+            F.count("*").alias("orders"),
+            F.coalesce(F.sum("spend"), F.lit(0)).cast("double").alias("spend"),
             F.max("order_purchase_timestamp").alias("last_purchase"),
         )
     )
-    _run(totals.writeStream.outputMode("update").foreachBatch(_log_each_batch(target)), checkpoint)
-    result = read_latest(spark, target, ["customer_id"])
-    return result.select(
-        "customer_id",
-        "line_rows",
-        "orders",
-        F.coalesce(F.col("spend"), F.lit(0)).cast("double").alias("spend"),
-        "last_purchase",
-    )
 
 
 # ---------------------------------------------------------------- daily monitors
@@ -158,8 +140,7 @@ def daily_status_counts(
         F.to_date("order_purchase_timestamp").alias("purchase_date"), "order_status"
     ).agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
     keys = ["purchase_date", "order_status"]
-    _run(counts.writeStream.outputMode("update").foreachBatch(_log_each_batch(target)), checkpoint)
-    return read_latest(spark, target, keys).select("purchase_date", "order_status", "orders")
+    return _kept_current(counts, target, checkpoint, keys).select("purchase_date", "order_status", "orders")
 
 
 def review_monitor(
@@ -174,8 +155,7 @@ def review_monitor(
         F.sum(score.cast("bigint")).alias("score_sum"),
         F.count_if(score.isin(1, 2)).cast("bigint").alias("low"),
     )
-    _run(daily.writeStream.outputMode("update").foreachBatch(_log_each_batch(target)), checkpoint)
-    r = read_latest(spark, target, ["review_date"])
+    r = _kept_current(daily, target, checkpoint, ["review_date"])
     return r.select(
         "review_date",
         "reviews",

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
 
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
-from shoplens.plans import loads
+from shoplens.plans import loads, rfm
 from shoplens.sources import ingest
 from shoplens.sources.runs import write_run
 from shoplens.sources.sinks import merge_by_key, read_versioned
@@ -39,6 +40,52 @@ def test_csv_with_quotes_newlines_and_na_text(spark, scratch):
     assert (summary["succeeded"], summary["failed"], summary["total_rows"]) == (1, 1, 2)
 
 
+def test_changed_sources_are_loaded_again(spark, scratch):
+    # made-up sellers, orders and lines
+    schema = "seller_id string, seller_zip_code_prefix int, seller_city string, seller_state string"
+    path, ns = os.path.join(scratch, "sellers.parquet"), _ns()
+    src = ingest.Source("sellers", path)
+
+    def load(rows, columns=schema):
+        spark.createDataFrame(rows, columns).coalesce(1).write.parquet(fresh := os.path.join(scratch, uuid.uuid4().hex))
+        part = next(f for f in os.listdir(fresh) if f.endswith(".parquet"))
+        shutil.copy(os.path.join(fresh, part), path)
+        return ingest.bulk_ingest(spark, [src], ns, os.path.join(scratch, "ns")).first()
+
+    assert load([("a", 1, "x", "AA")])["status"] == "success"
+    assert load([("a", 2, "x", "BB")])["rows"] == 1
+    assert [r["seller_state"] for r in spark.table(f"{ns}.sellers").collect()] == ["BB"]
+    wider = load([("a", 2, "x", "BB", 7)], schema + ", rank int")
+    assert (wider["columns"], spark.table(f"{ns}.sellers").first()["rank"]) == (5, 7)
+    renamed = load([("a", 2, "x", "CC")], schema.replace("seller_state", "state"))
+    assert renamed["status"] == "failed" and "seller_state is missing" in renamed["error"]
+    assert [r["seller_state"] for r in spark.table(f"{ns}.sellers").collect()] == ["BB"]
+    assert load([])["rows"] == 0 and spark.table(f"{ns}.sellers").count() == 0
+
+
+def test_csv_missing_numbers_and_unreadable_ones(spark, scratch):
+    # made-up sellers; the columns stand in another order than declared
+    good, bad = os.path.join(scratch, "good.csv"), os.path.join(scratch, "bad.csv")
+    for path, number in ((good, "NA"), (bad, "12x")):
+        with open(path, "w", encoding="utf-8") as out:
+            out.write(f"seller_zip_code_prefix,seller_id,seller_city,seller_state\n{number},s1,NA,SP\n7,s2,b,RJ\n")
+    sources = [ingest.Source("sellers", p, "csv", SCHEMAS["sellers"], ingest.csv_options()) for p in (good, bad)]
+    ns = _ns()
+    location = ingest.ensure_namespace(spark, ns, os.path.join(scratch, "ns"))
+    assert ingest.load_table(spark, sources[0], ns, location)[:4] == ("sellers", "success", 2, 4)
+    failed = ingest.load_table(spark, sources[1], ns, location)
+    assert failed[1] == "failed" and "seller_zip_code_prefix cannot hold the value 12x" in failed[4]
+    rows = {r["seller_id"]: r for r in spark.table(f"{ns}.sellers").collect()}
+    assert (rows["s1"]["seller_zip_code_prefix"], rows["s1"]["seller_city"]) == (None, "NA")
+    assert rows["s2"]["seller_zip_code_prefix"] == 7
+
+
+def test_jobs_read_loaded_tables(spark, tiny):
+    ns = _ns()
+    loads.marketplace_ingest(spark, tiny, ns)
+    assert rfm.segment_summary_job(spark, f"catalog:{ns}").collect() == rfm.segment_summary_job(spark, tiny).collect()
+
+
 def test_load_matches_sources_and_rerun_changes_nothing(spark, tiny):
     ns = _ns()
     first = loads.marketplace_ingest(spark, tiny, ns).orderBy("table").collect()
@@ -56,7 +103,7 @@ def test_resume_repairs_a_partial_table(spark, tiny):
     ingest.load_table(spark, sources[0], ns, location)
     half = sources[2]
     df = half.read(spark)
-    target = f"{location}/{half.name}/load-{ingest._fingerprint(half, df, df.count())}"
+    target, _ = ingest.load_folder(half, df, location)
     partial = write_run(df.randomSplit([0.5, 0.5], seed=3)[0], target)  # written but never marked complete
     ingest.register(spark, ns, half.name, partial)
     once = {r["table"]: r["rows"] for r in ingest.resume_ingest(spark, sources, ns).collect()}

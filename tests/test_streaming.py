@@ -43,6 +43,23 @@ def _land(spark, src_folder, table_dir):
             shutil.copy(os.path.join(src_folder, f), os.path.join(table_dir, f"{os.path.basename(src_folder)}-{f}"))
 
 
+def test_lines_may_arrive_before_their_orders(spark, tiny, scratch):
+    landing = os.path.join(scratch, "landing")
+    for name in ("order_items", "customer_orders", "order_reviews"):
+        os.makedirs(os.path.join(landing, f"{name}.parquet"))
+    target, checkpoint = os.path.join(scratch, "totals"), os.path.join(scratch, "totals_ck")
+    assert jobs.review_monitor(spark, landing, os.path.join(scratch, "r"), os.path.join(scratch, "r_ck")).count() == 0
+    assert jobs.account_totals(spark, landing, target, checkpoint).count() == 0
+    _, (early, late) = _split_into_files(spark, tiny, scratch, "customer_orders", 2)
+    _land(spark, early, os.path.join(landing, "customer_orders.parquet"))
+    shutil.copy(os.path.join(tiny, "order_items.parquet"), os.path.join(landing, "order_items.parquet", "all.parquet"))
+    some = jobs.account_totals(spark, landing, target, checkpoint).agg(F.sum("line_rows")).first()[0]
+    _land(spark, late, os.path.join(landing, "customer_orders.parquet"))
+    final = jobs.account_totals(spark, landing, target, checkpoint)
+    assert some < final.agg(F.sum("line_rows")).first()[0]
+    assert_same(final, duck(tiny), jobs.STREAMING_CUSTOMER_RUNNING_TOTALS_SQL)
+
+
 def test_restart_from_checkpoint_neither_loses_nor_doubles(spark, tiny, scratch):
     landing = os.path.join(scratch, "landing")
     table_dir = os.path.join(landing, "customer_orders.parquet")
