@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.exprs import pct
 from shoplens.operators.facts import churn_customer_metrics, churn_order_fact, latest_purchase
 from shoplens.session import scratch_path
-from shoplens.sources.runs import write_run
+from shoplens.sources.runs import publish, write_run
 from shoplens.sources.sinks import csv_export
 from shoplens.sources.tables import Tables
 
@@ -108,9 +108,9 @@ def feature_preview(features: DataFrame, n: int = 5) -> DataFrame:
 
 
 def build_feature_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Write the feature table (Parquet and CSV) as the newest run; return it and its class counts."""
+    """Write the feature table (Parquet and CSV), shown as ``published.churn_features``; return it and its class counts."""
     out_dir = out_dir or scratch_path(spark, "churn-features")
-    written = spark.read.parquet(write_run(features_from(spark, folder), os.path.join(out_dir, "churn_features")))
+    written = publish(features_from(spark, folder), os.path.join(out_dir, "churn_features"), "published", "churn_features")
     csv_export(written, os.path.join(out_dir, "churn_features_csv"))
     classes = write_run(class_distribution(written), os.path.join(out_dir, "class_counts"))
     return written, spark.read.parquet(classes)

@@ -285,7 +285,8 @@ def churn_class_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_feature_scaling(spark: SparkSession, folder: str) -> DataFrame:
     """Filled and standardised model inputs per account, with its split."""
-    features = churn.features_from(spark, folder)
+    shared_dir(spark)
+    features = churn.features_from(spark, folder).checkpoint()
     return scaled_features(features, stratified_split(features))
 
 
@@ -318,9 +319,10 @@ def churn_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_batch_scoring(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Score every account's current features with the saved model (fill values and scaling included)."""
-    features = churn.features_from(spark, folder)
+    shared_dir(spark)
+    features = churn.features_from(spark, folder).checkpoint()
     if model_path is None:
-        model_path = trained_model(spark, features.checkpoint(eager=True)).path
+        model_path = trained_model(spark, features).path
     model = load_pipeline(f"{model_path}/pipeline")
     return score(model, features).select("customer_id", "churn_probability", "churn_risk")
 

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.sources.runs import write_run
+from shoplens.sources.runs import publish, write_run
 from shoplens.functions.exprs import SPEND_TIERS, pct, risk_band, round_half_even, safe_ratio, spend_tier
 
 PREDICTION_COLUMNS = (
@@ -268,16 +268,15 @@ def retention_report(scored: DataFrame) -> DataFrame:
     return out
 
 
-def publish_predictions(predictions: DataFrame, base: str) -> tuple[DataFrame, int]:
-    """Make the prediction rows the current serving table at ``base``; return the table read back and its row count.
+def publish_predictions(predictions: DataFrame, base: str, namespace: str = "published") -> tuple[DataFrame, int]:
+    """Make the prediction rows the serving table; return the table read back and its row count.
 
-    The table is written as a new run (readers of ``base`` switch to it once
-    it has committed), and the risk mix of the published rows is written as
-    the newest run of ``<base>_risk_mix``.
+    Dashboards read ``<namespace>.churn_predictions``, and the risk mix of its
+    rows from ``<namespace>.churn_risk_mix``.  Both switch to the new rows once
+    these are completely written to a new run under ``base``.
     """
-    spark = predictions.sparkSession
-    served = spark.read.parquet(write_run(predictions.select(*PREDICTION_COLUMNS), base))
-    write_run(risk_distribution(served), f"{base.rstrip('/')}_risk_mix")
+    served = publish(predictions.select(*PREDICTION_COLUMNS), base, namespace, "churn_predictions")
+    publish(risk_distribution(served), f"{base.rstrip('/')}_risk_mix", namespace, "churn_risk_mix")
     return served, served.count()
 
 

@@ -32,8 +32,8 @@ from shoplens.functions.exprs import (
 )
 from shoplens.operators.facts import add_recency, latest_purchase, rfm_customer_metrics, rfm_order_fact
 from shoplens.operators.ranking import BROADCAST_ROWS, exact_median, number_rows, value_ranks
-from shoplens.session import scratch_path
-from shoplens.sources.runs import write_run
+from shoplens.session import scratch_path, shared_dir
+from shoplens.sources.runs import current_run, publish
 from shoplens.sources.sinks import csv_export
 from shoplens.sources.tables import Tables
 
@@ -301,13 +301,14 @@ def pareto_revenue_share(scored: DataFrame, top: float = 0.2, key: str = "custom
         scored.select(key, "monetary"),
         [F.col("monetary").desc(), F.col(key).asc()],
         rn="_pos",
-        running=[("monetary", "_cum")],
     )
     n = ordered.rows
     k = int(n * top) if n else 0
-    totals = scored.agg(F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("_total"))
-    at_cut = ordered.df.where(F.col("_pos") == F.lit(k)).agg(F.max("_cum").alias("_top"))
-    return totals.crossJoin(at_cut).select(
+    top_spend = F.when(F.col("_pos") <= k, F.col("monetary"))
+    totals = ordered.df.agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("_total"), F.sum(top_spend).alias("_top")
+    )
+    return totals.select(
         F.col("customers").cast("bigint").alias("customers"),
         F.lit(k).cast("bigint").alias("top_customers"),
         F.when(F.lit(k) > 0, pct(F.col("_top"), F.col("_total"))).alias("revenue_pct"),
@@ -360,12 +361,13 @@ class RfmOutputs:
 
 
 def write_rfm_outputs(scored: DataFrame, out_dir: str) -> RfmOutputs:
-    """Write the customer results (Parquet) and the segment summary (CSV) as the newest runs under ``out_dir``."""
+    """Write the customer results (Parquet), shown as ``published.rfm_results``, and the segment summary (CSV)."""
     spark = scored.sparkSession
-    results_path = write_run(_public(scored), os.path.join(out_dir, "rfm_results"))
+    base = os.path.join(out_dir, "rfm_results")
+    results = publish(_public(scored), base, "published", "rfm_results")
     summary_path = csv_export(segment_summary(scored), os.path.join(out_dir, "segment_summary"), single_file=True)
     summary = spark.read.option("header", True).option("inferSchema", True).csv(summary_path)
-    return RfmOutputs(spark.read.parquet(results_path), summary, results_path, summary_path)
+    return RfmOutputs(results, summary, current_run(spark, base), summary_path)
 
 
 def rfm_segmentation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -379,7 +381,11 @@ def rfm_segmentation(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 def _report(fn, needs_scores: bool = True):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(scored_customers(spark, folder) if needs_scores else add_recency(customer_metrics(spark, folder)))
+        if needs_scores:
+            return fn(scored_customers(spark, folder))
+        shared_dir(spark)
+        # Reports read the metrics several times; the order tables are read once.
+        return fn(add_recency(customer_metrics(spark, folder).checkpoint()))
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import time
 
-from shoplens.sources.runs import read_current, write_run
+from shoplens.sources.runs import publish, read_current, write_run
 
 
 def test_newest_run_is_current_and_old_runs_remain(spark, scratch):
@@ -28,3 +28,12 @@ def test_empty_table_replaces_and_broken_run_is_ignored(spark, scratch):
     broken = write_run(spark.range(9), base)
     os.remove(os.path.join(broken, "_SUCCESS"))
     assert read_current(spark, base).count() == 0
+
+
+def test_published_name_shows_the_newest_complete_run(spark, scratch):
+    base = os.path.join(scratch, "table")
+    for rows in (5, 3, 0, 4):
+        publish(spark.range(rows), base, "published_runs", "numbers")
+        assert spark.table("published_runs.numbers").count() == rows
+    write_run(spark.range(9), base)  # never published
+    assert spark.table("published_runs.numbers").count() == 4
