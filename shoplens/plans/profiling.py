@@ -23,7 +23,7 @@ from shoplens.operators.facts import distinct_orders, item_totals
 from shoplens.operators.ranking import exact_median
 from shoplens.session import scratch_path
 from shoplens.sources.runs import write_run
-from shoplens.sources.tables import TABLE_NAMES, Tables, table_path
+from shoplens.sources.tables import TABLE_NAMES, Tables, source_table
 
 PROFILED_TABLES = ("customers", "customer_orders", "order_items", "products", "order_reviews")
 DELIVERED = "delivered"
@@ -422,7 +422,7 @@ def _tables(spark: SparkSession, folder: str) -> Tables:
 
 def table_shapes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Row and column counts of the eight marketplace tables, with the columns that their files have."""
-    return table_shapes({n: spark.read.parquet(table_path(folder, n)) for n in TABLE_NAMES})
+    return table_shapes({n: source_table(spark, folder, n) for n in TABLE_NAMES})
 
 
 def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,12 +77,16 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet") if "://" not in folder else f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The declared columns of one marketplace table, from a folder or a catalog namespace."""
+def source_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One marketplace table with all columns it has, from a folder or a catalog namespace."""
     if folder.startswith(CATALOG):
-        found = spark.table(f"`{folder.removeprefix(CATALOG)}`.`{name}`")
-    else:
-        found = spark.read.parquet(table_path(folder, name))
+        return spark.table(f"`{folder.removeprefix(CATALOG)}`.`{name}`")
+    return spark.read.parquet(table_path(folder, name))
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The declared columns of one marketplace table."""
+    found = source_table(spark, folder, name)
     check_columns(found.schema, SCHEMAS[name])
     return found.select(SCHEMAS[name].names)
 

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
-from shoplens.plans import loads, rfm
+from shoplens.plans import loads, profiling, rfm
 from shoplens.sources import ingest
 from shoplens.sources.runs import write_run
 from shoplens.sources.sinks import merge_by_key, read_versioned
@@ -83,6 +83,7 @@ def test_csv_missing_numbers_and_unreadable_ones(spark, scratch):
 def test_jobs_read_loaded_tables(spark, tiny):
     ns = _ns()
     loads.marketplace_ingest(spark, tiny, ns)
+    assert profiling.table_shapes_job(spark, f"catalog:{ns}").collect() == profiling.table_shapes_job(spark, tiny).collect()
     assert rfm.segment_summary_job(spark, f"catalog:{ns}").collect() == rfm.segment_summary_job(spark, tiny).collect()
 
 
