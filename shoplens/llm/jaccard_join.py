@@ -8,9 +8,10 @@ expected to stay together at every depth while others part.  Small buckets, and
 sketches that resemble their whole bucket, are compared directly.  Runs are
 repeated until a similar pair has met with the wanted probability.
 
-Comparing a bucket gives the links of a spanning forest, strongest first, not
-all its pairs: a group of thousands of near copies stays connected by as many
-links as it has members.  Links are then checked on the full shingle sets.
+Comparing a bucket gives a spanning forest of the pairs whose sketches may
+belong to similar sets, so that a group of thousands of near copies takes as
+many links as it has members.  Within each group that these links connect, all
+pairs are then compared on the full shingle sets, large groups in blocks.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, PLACES, dtype=np.uint64
 # A run keeps a pair at the similarity bound together down to a small bucket at least this often.
 RUN_RECALL = 0.35
 SMALL = 32
+# Texts of a group that are compared with each other, or with as many others, at a time.
+BLOCK = 512
 # Document ids that may be broadcast: 8 bytes each, some 50 MB with their hash table.
 MOST_SENT = 2_000_000
 # Sketches of pairs at the bound differ from it by three standard deviations at most.
@@ -94,9 +97,8 @@ def next_paths(path: int, place: int, values: np.ndarray) -> np.ndarray:
 def _linked(sketches: np.ndarray, inner: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
     """Spanning links of a bucket, compared completely on the side of its ``inner`` members.
 
-    Grows a tree from the strongest link on (Prim), so that whatever is
-    connected by links over any bound is connected by the returned ones.  Each
-    inner member also gets its three nearest, in case the check refuses a link.
+    Grows a tree by the strongest link each time (Prim), so that whatever is
+    connected by links over the bound is connected by the returned ones.
     """
     n = len(sketches)
     waiting = np.zeros(n, bool)
@@ -107,9 +109,6 @@ def _linked(sketches: np.ndarray, inner: np.ndarray, least: float) -> Iterator[t
         waiting[at] = False
         alike = (sketches == sketches[at]).mean(1)
         alike[at] = -1.0
-        for other in np.argpartition(-alike, min(3, n - 1))[:3]:
-            if alike[other] >= least:
-                yield at, int(other)
         closer = alike > best
         best[closer], partner[closer] = alike[closer], at
         if not waiting.any():
@@ -267,29 +266,109 @@ def _join_buckets(members: DataFrame, texts: DataFrame, similarity: float) -> Da
     return rows.repartition("path").sortWithinPartitions("path", "id").mapInArrow(join, "a long, b long").distinct()
 
 
-def _looked_up(ids: DataFrame) -> DataFrame:
-    """A column of ids, sent to every executor if it is counted to be small, so that texts stay where they are."""
-    return F.broadcast(ids) if ids.count() <= MOST_SENT else ids
+def _looked_up(ids: DataFrame, most: int = MOST_SENT) -> DataFrame:
+    """Rows of ids, sent to every executor if they are counted to be few, so that texts stay where they are."""
+    return F.broadcast(ids) if ids.count() <= most else ids
 
 
-def _checked(links: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """The links whose full shingle sets are similar enough."""
-    needed = links.select(F.col("a").alias("doc_id")).union(links.select("b")).distinct()
+def similar_sets(values: np.ndarray, sizes: np.ndarray, second: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, the number of similar ones and the position of one that connects it to them, or -1.
+
+    ``values`` holds the sets one after another.  Members of the ``second``
+    block are compared with the others only; without any, all are compared.
+    """
+    n = len(sizes)
+    _, column, times = np.unique(values, return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    row, column = np.repeat(np.arange(n), sizes)[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    across = second.any()
+    left, right = (np.flatnonzero(~second), np.flatnonzero(second)) if across else (np.arange(n), np.arange(n))
+    common = np.zeros((len(left), len(right)))
+    by_column = np.argsort(column, kind="stable")
+    row, column = row[by_column], column[by_column]
+    for begin in range(0, int(column[-1]) + 1 if len(column) else 0, 8192):
+        some = slice(*np.searchsorted(column, [begin, begin + 8192]))
+        held = np.zeros((n, min(8192, int(column[-1]) + 1 - begin)), np.float32)
+        held[row[some], column[some] - begin] = 1
+        common += held[left] @ held[right].T if across else held @ held.T
+    alike = np.zeros((n, n), bool)
+    alike[np.ix_(left, right)] = common >= similarity * (sizes[left, None] + sizes[right] - common)
+    alike |= alike.T
+    np.fill_diagonal(alike, False)
+    via, new = np.full(n, -1), np.ones(n, bool)
+    for start in range(n):
+        reached = [start] if new[start] else []
+        new[start] = False
+        while reached:
+            at = reached.pop()
+            more = np.flatnonzero(alike[at] & new)
+            via[more], new[more] = at, False
+            reached.extend(more.tolist())
+    return alike.sum(1), via
+
+
+def _compared(groups: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
+    """(id, other, links): parts of each text's number of links, and links that connect all linked texts.
+
+    ``groups`` has the ``component`` of each ``node``; all pairs in one are
+    compared by their full shingle sets.  Members of a large one are dealt to
+    blocks, and each pair of blocks is a piece of work of its own.
+    """
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = groups.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", "blocks")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
-                runs = [(shingles(v.as_py() or "", words) >> np.uint64(32)).astype(np.uint32) for v in some.column("text")]
+                runs = [np.unique((shingles(v.as_py() or "", words) >> np.uint64(32)).astype(np.uint32)) for v in some.column("text")]
                 ends = pa.array(np.cumsum([0, *map(len, runs)]), pa.int32())
                 values = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(runs).view(np.int32)))
-                yield pa.RecordBatch.from_arrays([some.column("doc_id"), values], ["id", "runs"])
+                columns = [some.column("doc_id"), some.column("component"), some.column("blocks"), values]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "component", "blocks", "runs"])
 
-    found = docs.select("doc_id", "text").join(_looked_up(needed), "doc_id", "left_semi").mapInArrow(sets, "id long, runs array<int>")
-    found = found.dropDuplicates(["id"])
-    both = links.join(found.toDF("a", "runs_a"), "a").join(found.toDF("b", "runs_b"), "b")
-    common = F.size(F.array_intersect("runs_a", "runs_b"))
-    return both.where(common >= similarity * (F.size("runs_a") + F.size("runs_b") - common)).select("a", "b")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, sizes, values = np.empty((0, 5), np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
+
+        def links(end: int) -> pa.RecordBatch:
+            out, places = [], np.concatenate([[0], np.cumsum(sizes)])
+            edges = np.flatnonzero((keys[1:end, :3] != keys[: end - 1, :3]).any(1)) + 1
+            for begin, stop in pairwise([0, *edges.tolist(), end]):
+                # Repeated rows of a document are one text.
+                ids, first = np.unique(keys[begin:stop, 4], return_index=True)
+                rows = first + begin
+                second = (keys[rows, 1] != keys[rows, 2]) & (keys[rows, 3] == keys[rows, 2])
+                if len(ids) < 2 or (keys[begin, 1] != keys[begin, 2] and second.all()):
+                    continue
+                parts = np.concatenate([values[places[r] : places[r + 1]] for r in rows])
+                count, via = similar_sets(parts, sizes[rows], second, similarity)
+                linked = count > 0
+                out.append(np.stack([ids, np.where(via < 0, ids, ids[via]), count], 1)[linked])
+            found = np.concatenate([np.empty((0, 3), np.int64), *out])
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in found.T.copy()], ["id", "other", "links"])
+
+        for batch in batches:
+            new = [batch.column(c).to_numpy() for c in ("component", "low", "high", "block", "id")]
+            keys = np.concatenate([keys, np.stack(new, 1).astype(np.int64)])
+            sizes = np.concatenate([sizes, np.diff(batch.column("runs").offsets.to_numpy())])
+            values = np.concatenate([values, batch.column("runs").flatten().to_numpy()])
+            differs = np.flatnonzero((keys[:, :3] != keys[-1, :3]).any(1))
+            if len(differs):  # the last piece may go on
+                end = int(differs[-1]) + 1
+                yield links(end)
+                keys, values, sizes = keys[end:], values[sizes[:end].sum() :], sizes[end:]
+        if len(keys):
+            yield links(len(keys))
+
+    found = docs.join(_looked_up(members, MOST_SENT // 4), "doc_id").select("doc_id", "component", "blocks", "text")
+    found = found.mapInArrow(sets, "id long, component long, blocks int, runs array<int>")
+    found = found.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    found = found.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    found = found.select(
+        "component", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "id", "runs"
+    )
+    pieces = found.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high")
+    return pieces.mapInArrow(compare, "id long, other long, links long")
 
 
 def near_duplicates(
@@ -301,7 +380,7 @@ def near_duplicates(
     ignored.  Two texts are linked if the sets of their runs of ``words`` words
     have a Jaccard similarity of ``similarity`` or more, and a class is
     everything that links connect; ``class_id`` is its smallest doc_id.
-    ``n_links`` counts the kept links of the document's text to different texts;
+    ``n_links`` counts the links of the document's text to different texts;
     copies of a text share them.  Texts with the same set are copies, as are all
     texts without words and null texts.  Texts under ``words`` words are one
     run.  Rows without an id belong to the class of their text but do not name
@@ -337,9 +416,10 @@ def near_duplicates(
         found = parted.where("other is not null")
         links = links.union(found.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")))
         members = stored(_with_size(parted.where("other is null").select("path", "id")), "buckets")
-    links = stored(_checked(stored(links.distinct(), "candidates"), docs, words, similarity), "links")
-    degree = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("n"))
-    linked = connected_components(links).join(degree, "node")
+    groups = stored(connected_components(links.distinct()), "groups")
+    links = stored(_compared(groups, docs, words, similarity), "links")
+    degree = links.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("n"))
+    linked = connected_components(links.select(F.col("id").alias("a"), F.col("other").alias("b"))).join(degree, "node")
     classes = texts.select("content", "id").join(linked, F.col("id") == F.col("node"), "left")
     classes = classes.select(
         "content", F.coalesce("component", "id").alias("class_id"), F.coalesce("n", F.lit(0)).alias("n_links")

@@ -170,17 +170,32 @@ def test_near_duplicates_equal_brute_force(spark, none, bucket):
     table, options = spark.createDataFrame(rows, FIELDS), {"bucket": bucket} if bucket else {}
     got = {r.doc_id: r for r in jaccard_join.near_duplicates(table, **options).collect()}
     sets = [frozenset(jaccard_join.shingles(t or "").tolist()) for t in texts]
-    group = list(range(len(texts)))
+    group, linked = list(range(len(texts))), [set() for _ in texts]
     for a in range(len(texts)):
         for b in range(a):
             common = len(sets[a] & sets[b])
+            if sets[a] != sets[b] and common >= 0.8 * (len(sets[a]) + len(sets[b]) - common):
+                linked[a].add(sets[b])
+                linked[b].add(sets[a])
             if sets[a] == sets[b] or common >= 0.8 * (len(sets[a]) + len(sets[b]) - common):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
     right = sum(got[i].class_id == group[i] for i in range(len(texts)))
     assert all(got[i].class_id >= group[i] for i in range(len(texts)))
     assert right == len(texts) if bucket is None else right >= 0.95 * len(texts)
-    assert got[0].n_links == 0 and max(r.n_links for r in got.values()) > 0
+    if bucket is None:
+        assert [got[i].n_links for i in range(len(texts))] == [len(others) for others in linked]
+
+
+def test_sets_compared_in_blocks_have_all_links():
+    draw = np.random.default_rng(5)
+    sets = [np.sort(draw.choice(24, draw.integers(16, 24), replace=False)) for _ in range(60)]
+    right = np.array([[len(np.intersect1d(a, b)) >= 0.8 * len(np.union1d(a, b)) for b in sets] for a in sets])
+    values, sizes, half = np.concatenate(sets), np.array(list(map(len, sets))), np.arange(60) >= 25
+    for second, compared in ((np.zeros(60, bool), ~np.eye(60, dtype=bool)), (half, half[:, None] != half)):
+        count, via = jaccard_join.similar_sets(values, sizes, second, 0.8)
+        assert (count == (right & compared).sum(1)).all() and count.max() > 3
+        assert all(right[i, j] and compared[i, j] for i, j in enumerate(via) if j >= 0)
 
 
 def test_near_duplicates_of_nothing(none):
