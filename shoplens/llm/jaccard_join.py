@@ -209,8 +209,12 @@ def _split_large(large: DataFrame, texts: DataFrame, similarity: float) -> DataF
     """One more split of buckets too large for a task: rows (path, id), or links (id, other) without a path.
 
     Each bucket has a random leader.  Texts almost like it are linked to it and
-    leave, so that a bucket of near copies shrinks as well.
+    leave, so that a bucket of near copies shrinks as well.  Differences add up
+    at most, so a text that is similar to one that leaves cannot be far from the
+    leader; all texts that near are linked to it and so come into its group.
     """
+    leaving = (1 + similarity) / 2
+    nearby = similarity - _SLACK - (1 - leaving)
     members = large.join(texts, "id").select("path", "id", "sketch")
     drawn = F.struct(F.xxhash64("id", "path").alias("order"), "id", "sketch")
     leaders = members.groupBy("path").agg(F.min(drawn).alias("leader")).select("path", "leader.id", "leader.sketch")
@@ -221,8 +225,8 @@ def _split_large(large: DataFrame, texts: DataFrame, similarity: float) -> DataF
             ids, leader = batch.column("id").to_numpy(), batch.column("leader").to_numpy()
             path = batch.column("path").to_numpy().view(np.uint64)
             alike = (sketches == leading).mean(1)
-            linked = (alike >= similarity - _SLACK) & (ids != leader)
-            leaves = (alike >= (1 + similarity) / 2) & (ids != leader)
+            linked = (alike >= nearby) & (ids != leader)
+            leaves = (alike >= leaving) & (ids != leader)
             out = [(np.zeros(linked.sum(), np.int64), ids[linked], leader[linked])]
             for one in np.unique(path[~leaves]):
                 rows = np.flatnonzero((path == one) & ~leaves)
@@ -388,9 +392,7 @@ def near_duplicates(
 
     A similar pair meets with probability ``recall`` or more; classes lose less,
     as they need one chain of links.  Buckets over ``bucket`` texts are split
-    across the cluster before a task compares them.  In such a group, texts that
-    are almost the same as its leader go no further, so a text that is similar
-    to one of those alone can miss its class.
+    across the cluster before a task compares them.
     """
     spark = docs.sparkSession
 

@@ -154,10 +154,7 @@ def test_mixed_texts_have_the_words_taken(docs):
 
 @pytest.mark.parametrize("bucket", [None, 40])
 def test_near_duplicates_equal_brute_force(spark, none, bucket):
-    """A large group of near copies, copies, short and empty texts.
-
-    Small buckets force splits across tasks, which may miss weakly linked texts but join no others.
-    """
+    """A large group of near copies, copies, short and empty texts.  Small buckets force splits across tasks."""
     draw, texts = random.Random(1), [prose(100 + i, 60) for i in range(60)]
     base = prose(7, 150).split()
     for _ in range(150):
@@ -180,11 +177,8 @@ def test_near_duplicates_equal_brute_force(spark, none, bucket):
             if sets[a] == sets[b] or common >= 0.8 * (len(sets[a]) + len(sets[b]) - common):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
-    right = sum(got[i].class_id == group[i] for i in range(len(texts)))
-    assert all(got[i].class_id >= group[i] for i in range(len(texts)))
-    assert right == len(texts) if bucket is None else right >= 0.95 * len(texts)
-    if bucket is None:
-        assert [got[i].n_links for i in range(len(texts))] == [len(others) for others in linked]
+    assert [got[i].class_id for i in range(len(texts))] == group
+    assert [got[i].n_links for i in range(len(texts))] == [len(others) for others in linked]
 
 
 def test_sets_compared_in_blocks_have_all_links():
