@@ -6,7 +6,8 @@ all sketches on sampled places: those with the same value go on together, on
 one over the wanted similarity places on average, so that similar sketches are
 expected to stay together at every depth while others part.  Small buckets, and
 sketches that resemble their whole bucket, are compared directly.  Runs are
-repeated until a similar pair has met with the wanted probability.
+repeated until a similar pair has met with the wanted probability, which takes
+more of them for texts whose buckets were split more often.
 
 Comparing a bucket gives a spanning forest of the pairs whose sketches may
 belong to similar sets, so that a group of thousands of near copies takes as
@@ -19,6 +20,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -33,8 +35,6 @@ PLACES = 128
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _ODD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-# A run keeps a pair at the similarity bound together down to a small bucket at least this often.
-RUN_RECALL = 0.35
 SMALL = 32
 # Texts of a group that are compared with each other, or with as many others, at a time.
 BLOCK = 512
@@ -89,6 +89,14 @@ def sampled_places(path: int, similarity: float) -> np.ndarray:
     return np.flatnonzero(drawn < np.uint64(int((1 << 64) / (similarity * PLACES))))
 
 
+def runs_needed(splits: int, similarity: float, recall: float) -> int:
+    """Runs until a pair at the similarity bound has met with probability ``recall`` in buckets split so often."""
+    together, agreeing = 1.0, similarity * PLACES
+    for _ in range(splits):
+        together = 1 - (1 - together / agreeing) ** agreeing
+    return math.ceil(math.log(1 - recall) / math.log(1 - together))
+
+
 def next_paths(path: int, place: int, values: np.ndarray) -> np.ndarray:
     step = np.uint64((path * _ODD[2] + place + 1) % (1 << 64))
     return _mixed(_mixed(np.atleast_1d(step)) + values.astype(np.uint64) * np.uint64(_ODD[3]))
@@ -122,34 +130,35 @@ def _linked(sketches: np.ndarray, inner: np.ndarray, least: float) -> Iterator[t
         yield int(other), int(partner[other])
 
 
-def join_bucket(path: int, sketches: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
-    """Links between the sketches of one bucket, as positions."""
-    least = similarity - _SLACK
+def join_bucket(path: int, sketches: np.ndarray, similarity: float) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links between the sketches of one bucket, as positions, and how often each sketch was split off further."""
+    least, splits = similarity - _SLACK, np.zeros(len(sketches), np.int64)
     if len(sketches) == 2:
-        if (sketches[0] == sketches[1]).mean() >= least:
-            yield 0, 1
-        return
+        return [(0, 1)] if (sketches[0] == sketches[1]).mean() >= least else [], splits
     if len(sketches) <= SMALL:
-        yield from _linked(sketches, np.arange(len(sketches)), least)
-        return
+        return list(_linked(sketches, np.arange(len(sketches)), least)), splits
     # Mean similarity to the bucket, from how often each value occurs in its place.
     mean = np.zeros(len(sketches))
     for place in range(PLACES):
         _, value, count = np.unique(sketches[:, place], return_inverse=True, return_counts=True)
         mean += count[value] / (PLACES * len(sketches))
     central = mean > 0.9 * similarity * 0.8
-    if central.any():
-        yield from _linked(sketches, np.flatnonzero(central), least)
+    links = list(_linked(sketches, np.flatnonzero(central), least)) if central.any() else []
     rest = np.flatnonzero(~central)
-    for place in sampled_places(path, similarity) if len(rest) > 1 else ():
+    if len(rest) < 2:
+        return links, splits
+    splits[rest] = 1
+    for place in sampled_places(path, similarity):
         paths = next_paths(path, int(place), sketches[rest, place])
         order = np.argsort(paths, kind="stable")
         edges = np.flatnonzero(np.diff(paths[order], prepend=paths[order[0]] + np.uint64(1), append=paths[order[-1]] + np.uint64(1)))
         for begin, end in pairwise(edges):
             if end - begin > 1:
                 members = rest[order[begin:end]]
-                for a, b in join_bucket(int(paths[order[begin]]), sketches[members], similarity):
-                    yield int(members[a]), int(members[b])
+                found, further = join_bucket(int(paths[order[begin]]), sketches[members], similarity)
+                links += [(int(members[a]), int(members[b])) for a, b in found]
+                splits[members] = np.maximum(splits[members], 1 + further)
+    return links, splits
 
 
 def _sketched(docs: DataFrame, words: int) -> DataFrame:
@@ -186,13 +195,13 @@ def _signed(paths: np.ndarray) -> pa.Array:
     return pa.array(paths.view(np.int64))
 
 
-def _first_paths(texts: DataFrame, runs: int, similarity: float) -> DataFrame:
+def _first_paths(texts: DataFrame, runs: range, similarity: float) -> DataFrame:
     """(path, id) of every text in each run's first split."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sketches = _matrix(batch.column("sketch"))
-            for path in range(1, runs + 1):
+            for path in runs:
                 for place in sampled_places(path, similarity):
                     paths = next_paths(path, int(place), sketches[:, place])
                     yield pa.RecordBatch.from_arrays([_signed(paths), batch.column("id")], ["path", "id"])
@@ -241,19 +250,28 @@ def _split_large(large: DataFrame, texts: DataFrame, similarity: float) -> DataF
     return both.mapInArrow(split, "path long, id long, other long")
 
 
-def _join_buckets(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between texts that share a bucket; a task takes its buckets one after another."""
+def _join_buckets(members: DataFrame, texts: DataFrame, similarity: float, depth: int) -> DataFrame:
+    """Links (a, b) between texts that share a bucket; a task takes its buckets one after another.
+
+    Buckets have been split ``depth`` times.  A text whose bucket is split
+    further also has a row without ``b`` that holds its number of ``splits``.
+    """
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths, ids, sketches = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, PLACES), np.uint32)
 
         def links(end: int) -> pa.RecordBatch:
-            found = []
+            found, deeper = [], []
             for begin, stop in pairwise(np.flatnonzero(np.diff(paths[:end], prepend=~paths[0], append=~paths[end - 1]))):
-                for a, b in join_bucket(int(paths[begin].view(np.uint64)), sketches[begin:stop], similarity):
-                    found.append((ids[begin + a], ids[begin + b]))
+                near, splits = join_bucket(int(paths[begin].view(np.uint64)), sketches[begin:stop], similarity)
+                found += [(ids[begin + a], ids[begin + b]) for a, b in near]
+                if splits.any():
+                    deeper.append(np.stack([ids[begin:stop], depth + splits], 1)[splits > 0])
             pairs = np.unique(np.sort(np.array(found, np.int64).reshape(-1, 2), axis=1), axis=0)
-            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            deeper = np.concatenate([np.empty((0, 2), np.int64), *deeper])
+            b = pa.array(pairs[:, 1].tolist() + [None] * len(deeper), pa.int64())
+            splits = pa.array(np.concatenate([np.zeros(len(pairs), np.int64), deeper[:, 1]]))
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate([pairs[:, 0], deeper[:, 0]])), b, splits], ["a", "b", "splits"])
 
         for batch in batches:
             paths = np.concatenate([paths, batch.column("path").to_numpy()])
@@ -267,7 +285,30 @@ def _join_buckets(members: DataFrame, texts: DataFrame, similarity: float) -> Da
             yield links(len(paths))
 
     rows = members.join(texts, "id").select("path", "id", "sketch")
-    return rows.repartition("path").sortWithinPartitions("path", "id").mapInArrow(join, "a long, b long").distinct()
+    return rows.repartition("path").sortWithinPartitions("path", "id").mapInArrow(join, "a long, b long, splits long")
+
+
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    table.write.parquet(path := scratch_path(table.sparkSession, name))
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _met(texts: DataFrame, runs: range, similarity: float, bucket: int) -> DataFrame:
+    """Links (a, b) of some runs, and the most ``splits`` of each text ``a`` whose buckets were split again."""
+    members = _stored(_with_size(_first_paths(texts, runs, similarity)), "buckets")
+    met, depth = [], 1
+    while True:
+        met.append(_join_buckets(members.where(F.col("size") <= bucket), texts, similarity, depth))
+        large = members.where(F.col("size") > bucket)
+        if large.isEmpty():
+            break
+        depth += 1
+        met.append(large.select("id", F.lit(None).cast("long"), F.lit(depth).cast("long")))
+        parted = _stored(_split_large(large, texts, similarity), "parted")
+        found = parted.where("other is not null")
+        met.append(found.select(F.least("id", "other"), F.greatest("id", "other"), F.lit(0).cast("long")))
+        members = _stored(_with_size(parted.where("other is null").select("path", "id")), "buckets")
+    return _stored(reduce(DataFrame.union, met).groupBy("a", "b").agg(F.max("splits").alias("splits")), "met")
 
 
 def _looked_up(ids: DataFrame, most: int = MOST_SENT) -> DataFrame:
@@ -394,32 +435,25 @@ def near_duplicates(
     as they need one chain of links.  Buckets over ``bucket`` texts are split
     across the cluster before a task compares them.
     """
-    spark = docs.sparkSession
-
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(path := scratch_path(spark, name))
-        return spark.read.schema(table.schema).parquet(path)
-
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketched = stored(_sketched(docs, words), "sketches")
+    sketched = _stored(_sketched(docs, words), "sketches")
     texts = sketched.groupBy("content").agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch"))
-    texts = stored(texts.where("id is not null"), "texts")
+    texts = _stored(texts.where("id is not null"), "texts")
     compared = texts.where(F.col("content") != F.lit(_no_words())).select("id", "sketch")
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - RUN_RECALL))
-    members = stored(_with_size(_first_paths(compared, runs, similarity)), "buckets")
-    links = None
-    while True:
-        new = _join_buckets(members.where(F.col("size") <= bucket), compared, similarity)
-        links = new if links is None else links.union(new)
-        large = members.where(F.col("size") > bucket)
-        if large.isEmpty():
-            break
-        parted = stored(_split_large(large, compared, similarity), "parted")
-        found = parted.where("other is not null")
-        links = links.union(found.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")))
-        members = stored(_with_size(parted.where("other is null").select("path", "id")), "buckets")
-    groups = stored(connected_components(links.distinct()), "groups")
-    links = stored(_compared(groups, docs, words, similarity), "links")
+    met, done, runs = None, 0, runs_needed(1, similarity, recall)
+    while runs > done:
+        new = _met(compared, range(done + 1, runs + 1), similarity, bucket)
+        met, done = new if met is None else met.union(new), runs
+        # Texts in buckets that were split more often than these runs allow for go on.
+        enough = max(d for d in range(1, 100) if runs_needed(d, similarity, recall) <= done)
+        deeper = new.where(F.col("b").isNull() & (F.col("splits") > enough))
+        deepest = deeper.agg(F.max("splits")).first()[0]
+        if deepest:
+            # One split more, as further runs may find slightly deeper buckets.
+            runs = runs_needed(deepest + 1, similarity, recall)
+            compared = _stored(compared.join(deeper.select(F.col("a").alias("id")), "id", "left_semi"), "deeper")
+    groups = _stored(connected_components(met.where("b is not null").select("a", "b").distinct()), "groups")
+    links = _stored(_compared(groups, docs, words, similarity), "links")
     degree = links.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("n"))
     linked = connected_components(links.select(F.col("id").alias("a"), F.col("other").alias("b"))).join(degree, "node")
     classes = texts.select("content", "id").join(linked, F.col("id") == F.col("node"), "left")

@@ -192,6 +192,25 @@ def test_sets_compared_in_blocks_have_all_links():
         assert all(right[i, j] and compared[i, j] for i, j in enumerate(via) if j >= 0)
 
 
+def test_pairs_in_deep_buckets_meet():
+    """Sketches in which most places hold one of a few common values, as in texts put together from shared passages."""
+    draw, places = np.random.default_rng(3), jaccard_join.PLACES
+    pool = draw.integers(0, 1 << 32, (places, 3), dtype=np.uint32)
+    sketches = pool[np.arange(places), draw.integers(0, 3, (1500, places))]
+    twins = sketches[:100].copy()
+    for row in twins:
+        at = draw.choice(places, round(0.2 * places), replace=False)
+        row[at] = draw.integers(0, 1 << 32, len(at), dtype=np.uint32)
+    both = np.concatenate([sketches, twins])
+    met, run, runs = set(), 0, 1
+    while run < runs:
+        run += 1
+        links, splits = jaccard_join.join_bucket(run, both, 0.8)
+        met |= {min(link) for link in links if abs(link[0] - link[1]) == 1500}
+        runs = max(runs, jaccard_join.runs_needed(int(splits.max()), 0.8, 0.99))
+    assert runs > 11 and len(met) >= 0.97 * len(twins)
+
+
 def test_near_duplicates_of_nothing(none):
     assert jaccard_join.near_duplicates(none).count() == 0
 
