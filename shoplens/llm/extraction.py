@@ -53,6 +53,8 @@ class Element:
     tag: str
     parent: Element | None
     pull: float  # above 0 towards boilerplate, below 0 towards content
+    named: bool = False  # its names speak for boilerplate, its tag does not
+    held: int = 0  # characters of content inside, counted for named elements
 
 
 @dataclass
@@ -67,9 +69,9 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def _pull(tag: str, attributes: str, parent: Element) -> float:
-    """How much an element and those around it speak for boilerplate."""
-    own = 0.0
+def _opened(tag: str, attributes: str, parent: Element) -> Element:
+    """The element, with how much it speaks for boilerplate by itself."""
+    own, named = 0.0, False
     if tag in BOILERPLATE_TAGS or _HIDDEN.search(attributes):
         own = 4.0
     elif tag == "header" and not _within(parent, CONTENT_TAGS):
@@ -80,12 +82,41 @@ def _pull(tag: str, attributes: str, parent: Element) -> float:
         words = {w for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())}
         if words & CONTENT_WORDS:
             words.discard("header")  # the title of an article
-        if words & BOILERPLATE_WORDS and tag not in CONTENT_TAGS:
-            own = max(own, 4.0)
+        if words & BOILERPLATE_WORDS:
+            own, named = own if tag in CONTENT_TAGS else max(own, 4.0), own <= 0
         elif words & CONTENT_WORDS:
             own = min(own, -1.0) if own <= 0 else own
-    # What is boilerplate stays so, whatever is inside it.
-    return max(own, parent.pull) if parent.pull > 0 or own > 0 else min(own, parent.pull)
+    return Element(tag, parent, own, named)
+
+
+def _inherit(elements: list[Element], blocks: list[Block]) -> None:
+    """Add to each element's pull what those around it speak for.
+
+    A name like ``with-sidebar`` can tell of one part of a wrapper that holds
+    the article as well, so names do not count where most of the content is:
+    the text whose nearest telling element is content, or all text if none is.
+    """
+    if any(element.named for element in elements):
+        sizes = [sum(map(len, block.parts)) - block.linked for block in blocks]
+        marked = []
+        for block, size in zip(blocks, sizes, strict=True):
+            element = block.element
+            while element.parent is not None and not element.pull:
+                element = element.parent
+            marked.append(size if element.pull < 0 and not element.named else 0)
+        weights = marked if any(marked) else sizes
+        for block, weight in zip(blocks, weights, strict=True):
+            element = block.element
+            while element is not None:
+                element.held += weight if element.named else 0
+                element = element.parent
+        for element in elements:
+            if element.named and 2 * element.held > sum(weights):
+                element.pull = min(element.pull, 0.0)
+    for element in elements:
+        own, around = element.pull, element.parent.pull
+        # What is boilerplate stays so, whatever is inside it.
+        element.pull = max(own, around) if around > 0 or own > 0 else min(own, around)
 
 
 def _within(element: Element | None, tags: frozenset[str]) -> bool:
@@ -99,7 +130,7 @@ def _within(element: Element | None, tags: frozenset[str]) -> bool:
 def blocks_of(page: str) -> list[Block]:
     """Text blocks in page order.  Unclosed and stray tags are taken as browsers take them, roughly."""
     root = Element("", None, 0.0)
-    at, links, found = root, 0, []
+    at, links, found, elements = root, 0, [], []
     block = Block(root)
 
     def end_block() -> None:
@@ -125,7 +156,8 @@ def blocks_of(page: str) -> list[Block]:
             if tag == "p" and at.tag == "p":
                 at = at.parent or root
             if tag not in VOID:
-                at = Element(tag, at, _pull(tag, token[4], at))
+                at = _opened(tag, token[4], at)
+                elements.append(at)
         else:
             opened = at
             while opened is not None and opened.tag != tag:
@@ -133,6 +165,7 @@ def blocks_of(page: str) -> list[Block]:
             at = opened.parent if opened is not None and opened.parent is not None else at
         end_block()
     end_block()
+    _inherit(elements, found)
     return found
 
 

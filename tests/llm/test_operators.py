@@ -290,6 +290,26 @@ def test_main_text_of_odd_pages():
         assert "x" not in extraction.main_text(odd) and "menu" not in extraction.main_text(odd)
 
 
+@pytest.mark.parametrize(
+    "wrapper", ['class="content-sidebar-wrap"', 'class="layout with-sidebar"', 'id="header-and-content"', 'class="page"']
+)
+@pytest.mark.parametrize("inner", ["<article>", '<div class="content">', "<div>"])
+def test_main_text_inside_wrappers_named_after_a_part(wrapper, inner):
+    article, aside = prose(1, 60), prose(2, 20)
+    page = (
+        f'<body><nav><a href="/">Home</a></nav><main><div {wrapper}>{inner}<p>{article}</p></{inner[1:].split()[0].strip(">")}>'
+        f'<div class="sidebar"><p>{aside}</p></div></div></main><div id="comments"><article class="comment">{aside}</article></div>'
+    )
+    assert extraction.main_text(page).startswith(article) and "Home" not in extraction.main_text(page)
+    assert extraction.main_text(page.replace('<article class="comment">', "<p>")) == article
+
+
+def test_long_comments_and_related_articles_are_not_content():
+    article = prose(1, 60)
+    page = f'<main><p>{article}</p><div id="comments"><p>{prose(2, 300)}</p></div></main><div class="related"><article>{prose(3, 20)}</article></div>'
+    assert extraction.main_text(page) == article
+
+
 def test_winnowing_keeps_rightmost_minimum_and_finds_shared_text():
     for text in ("", "a", "abc" * 30, prose(1, 80)):
         hashes, places = winnowing.winnow(text, 5, 8)
