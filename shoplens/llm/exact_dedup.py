@@ -31,7 +31,7 @@ def common_digests(rows: DataFrame, counters: int = COUNTERS) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(digest, {counters})").alias("sketch")
     )
     # Grouped by a constant, so that an empty table has no sketch instead of a broken one.
-    merged = sketches.groupBy(F.lit(0)).agg(
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {counters})").alias("top")
     )
     return merged.select(F.explode("top").alias("top")).select(F.col("top.item").alias("digest"))
