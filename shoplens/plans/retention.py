@@ -204,10 +204,14 @@ def rating_uplift_roi(scored: DataFrame, lift: float = 0.15, cost: float = 10000
     )
 
 
+def winback_accounts(scored: DataFrame, days: int = 200) -> DataFrame:
+    """High-risk accounts inactive for more than ``days`` days."""
+    return scored_accounts(scored).where((F.col("churn_risk") == F.lit("High")) & (F.col("recency_days") > F.lit(days)))
+
+
 def winback_audience(scored: DataFrame, days: int = 200) -> DataFrame:
-    """High-risk accounts inactive for more than ``days`` days: how many and their spend."""
-    s = scored_accounts(scored).where((F.col("churn_risk") == F.lit("High")) & (F.col("recency_days") > F.lit(days)))
-    return s.agg(
+    """The win-back accounts: how many there are and what they have spent."""
+    return winback_accounts(scored, days).agg(
         F.count(F.lit(1)).alias("customers"),
         F.coalesce(F.sum(_money()), F.lit(0).cast("decimal(38,2)")).cast("double").alias("revenue"),
     )
