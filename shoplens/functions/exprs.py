@@ -135,9 +135,10 @@ def to_double(c: str | Column) -> Column:
 
 
 def coerce_numeric(df, columns):
-    """Cast text columns to numbers; unparsable text becomes NULL instead of failing (ANSI-safe)."""
+    """Cast text columns to numbers; text that is no number, ``NaN`` included, becomes NULL."""
     cols = set(columns)
-    return df.select(*[F.col(c).try_cast("double").alias(c) if c in cols else F.col(c) for c in df.columns])
+    numbers = {c: F.nanvl(F.col(c).try_cast("double"), F.lit(None).cast("double")).alias(c) for c in cols}
+    return df.select(*[numbers.get(c, F.col(c)) for c in df.columns])
 
 
 def parse_timestamps(df, columns):

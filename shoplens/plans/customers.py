@@ -110,7 +110,7 @@ def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _delivered_with_dates(orders: DataFrame) -> DataFrame:
+def delivered_with_dates(orders: DataFrame) -> DataFrame:
     o = _delivered_orders(
         orders.where(F.col("order_delivered_customer_date").isNotNull()),
         "customer_id",
@@ -132,7 +132,7 @@ def delivery_days_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame
     Counted per (account, days) before the state lookup, so a busy account
     joins as a handful of rows.
     """
-    per_account = _delivered_with_dates(orders).groupBy("customer_id", "delivery_days").agg(F.count(F.lit(1)).alias("n"))
+    per_account = delivered_with_dates(orders).groupBy("customer_id", "delivery_days").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_account.join(account_state(customers), "customer_id", "left")
         .groupBy("customer_state", "delivery_days")
@@ -142,7 +142,7 @@ def delivery_days_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame
 
 def delivery_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per state (NULL included): delivered orders, late orders and share, mean delay and mean delivery days."""
-    per_account = _delivered_with_dates(orders).groupBy("customer_id").agg(
+    per_account = delivered_with_dates(orders).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("delay_days") > 0).alias("late_orders"),
         F.sum("delay_days").alias("delay_sum"),

@@ -116,8 +116,3 @@ def roc_auc(df: DataFrame, label: str = "churn", score: str = "churn_probability
         "negatives",
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("_twice").cast("double") / denominator).alias("auc"),
     )
-
-
-def accuracy_by_split(df: DataFrame, label: str = "churn", pred: str = "prediction", split: str = "split") -> DataFrame:
-    """Share of correct predictions per split."""
-    return df.groupBy(split).agg(F.avg((F.col(label) == F.col(pred)).cast("double")).alias("accuracy")).orderBy(split)

@@ -11,14 +11,14 @@ exact decimals.  ``scored_accounts`` adds the risk band and spend tier once.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.sources.runs import publish, write_run
-from shoplens.functions.exprs import SPEND_TIERS, pct, risk_band, round_half_even, safe_ratio, spend_tier
+from shoplens.functions.exprs import SPEND_TIERS, cohort_slice, filter_above, pct, risk_band, round_half_even, safe_ratio, spend_tier
+from shoplens.sources.runs import current_run, ensure_namespace, publish, register
+from shoplens.sources.sinks import merge_by_key
 
 PREDICTION_COLUMNS = (
     "customer_id",
@@ -206,7 +206,7 @@ def rating_uplift_roi(scored: DataFrame, lift: float = 0.15, cost: float = 10000
 
 def winback_accounts(scored: DataFrame, days: int = 200) -> DataFrame:
     """High-risk accounts inactive for more than ``days`` days."""
-    return scored_accounts(scored).where((F.col("churn_risk") == F.lit("High")) & (F.col("recency_days") > F.lit(days)))
+    return filter_above(cohort_slice(scored_accounts(scored), "churn_risk", "High"), "recency_days", days)
 
 
 def winback_audience(scored: DataFrame, days: int = 200) -> DataFrame:
@@ -284,18 +284,15 @@ def publish_predictions(predictions: DataFrame, base: str, namespace: str = "pub
     return served, served.count()
 
 
-def upsert_predictions(target_path: str, fresh: DataFrame, spark: SparkSession) -> DataFrame:
+def upsert_predictions(target_path: str, fresh: DataFrame, spark: SparkSession, namespace: str = "published") -> DataFrame:
     """Merge fresh scores into the serving table by customer_id: replace matches, insert new, keep the rest.
 
-    The merged table is written as a new version folder next to the target and
-    the pointer file names the current version, so a rerun with the same
-    scores produces the same table and a failed run leaves the old one intact.
+    Dashboards find the merged rows, and their risk mix, under the names that
+    ``publish_predictions`` uses.  A rerun with the same scores gives the same
+    table, and a failed run leaves the old one intact.
     """
-    from shoplens.sources.sinks import merge_by_key
-
-    return merge_by_key(spark, target_path, fresh.select(*PREDICTION_COLUMNS), ["customer_id"])
-
-
-def write_report(df: DataFrame, out_dir: str, name: str) -> str:
-    """Write a report as the newest run of ``<out_dir>/<name>``; returns the run folder."""
-    return write_run(df, os.path.join(out_dir, name))
+    merged = merge_by_key(spark, target_path, fresh.select(*PREDICTION_COLUMNS), ["customer_id"])
+    ensure_namespace(spark, namespace)
+    register(spark, namespace, "churn_predictions", current_run(spark, target_path))
+    publish(risk_distribution(merged), f"{target_path.rstrip('/')}_risk_mix", namespace, "churn_risk_mix")
+    return merged

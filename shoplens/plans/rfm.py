@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.exprs import (
     SEGMENTS,
+    cohort_slice,
     line_value,
     pct,
     quintile_bucket,
@@ -135,7 +136,7 @@ def score(metrics: DataFrame, key: str = "customer_id", *, equal_ties: bool = Fa
     )
 
 
-def _public(scored: DataFrame) -> DataFrame:
+def published_rows(scored: DataFrame) -> DataFrame:
     """Scored customers with money as a double, in the published column order."""
     return scored.select(*[F.col(c).cast("double").alias(c) if c == "monetary" else F.col(c) for c in RESULT_COLUMNS])
 
@@ -346,7 +347,7 @@ def segment_state_labels(scored: DataFrame, k: int = 3) -> DataFrame:
 def segment_members(scored: DataFrame, segment: str = "At Risk") -> DataFrame:
     """The customers of one segment, for a campaign list."""
     cols = ["customer_id", "customer_state", "recency", "frequency", "monetary", "avg_rating", "R_score", "F_score", "M_score"]
-    return _public(scored).where(F.col("Segment") == F.lit(segment)).select(*cols)
+    return cohort_slice(published_rows(scored), "Segment", segment).select(*cols)
 
 
 # ---------------------------------------------------------------- jobs over a table folder
@@ -361,13 +362,20 @@ class RfmOutputs:
 
 
 def write_rfm_outputs(scored: DataFrame, out_dir: str) -> RfmOutputs:
-    """Write the customer results (Parquet), shown as ``published.rfm_results``, and the segment summary (CSV)."""
-    spark = scored.sparkSession
+    """Write the customer results and the segment summary, shown as ``published.rfm_results`` and ``published.segment_summary``.
+
+    The summary is also written as a CSV file.
+    """
     base = os.path.join(out_dir, "rfm_results")
-    results = publish(_public(scored), base, "published", "rfm_results")
-    summary_path = csv_export(segment_summary(scored), os.path.join(out_dir, "segment_summary"), single_file=True)
-    summary = spark.read.option("header", True).option("inferSchema", True).csv(summary_path)
-    return RfmOutputs(results, summary, current_run(spark, base), summary_path)
+    results = publish(published_rows(scored), base, "published", "rfm_results")
+    summary, summary_path = write_summary(scored, out_dir)
+    return RfmOutputs(results, summary, current_run(scored.sparkSession, base), summary_path)
+
+
+def write_summary(scored: DataFrame, out_dir: str) -> tuple[DataFrame, str]:
+    """Publish the segment summary in place of the earlier one; returns its rows and the folder of its CSV file."""
+    summary = publish(segment_summary(scored).coalesce(1), os.path.join(out_dir, "segment_summary"), "published", "segment_summary")
+    return summary, csv_export(summary, os.path.join(out_dir, "segment_summary_csv"), single_file=True)
 
 
 def rfm_segmentation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -393,10 +401,8 @@ def _report(fn, needs_scores: bool = True):
 
 
 def segment_summary_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Per-segment summary of the RFM run, written as a CSV file (replacing earlier output) and returned."""
-    summary = segment_summary(scored_customers(spark, folder)).checkpoint(eager=True)
-    csv_export(summary, os.path.join(out_dir or scratch_path(spark, "segment-summary"), "segment_summary"), single_file=True)
-    return summary
+    """Per-segment summary of the RFM run, published in place of the earlier one."""
+    return write_summary(scored_customers(spark, folder), out_dir or scratch_path(spark, "segment-summary"))[0]
 
 
 segment_detail_job = _report(segment_detail)

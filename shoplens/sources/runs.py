@@ -69,6 +69,28 @@ def publish(df: DataFrame, base: str, namespace: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def publish_together(results: dict[str, DataFrame], base: str, namespace: str) -> None:
+    """Replace the tables ``namespace.<name>`` by ``results``, all at the same moment.
+
+    Every result is written to a folder of this run, and the run's id is noted
+    under ``<base>/finished`` last.  The names show the latest noted run, so
+    until then, and for good if the run stops part way, all of them give the
+    complete earlier results.  Give the same ``base`` each time.
+    """
+    run, base = new_run_id(), base.rstrip("/")
+    for name, df in results.items():
+        df.write.mode("errorifexists").parquet(f"{base}/{name}/{RUN}={run}")
+    spark = next(iter(results.values())).sparkSession
+    spark.createDataFrame([(run,)], f"{RUN} string").coalesce(1).write.mode("append").parquet(f"{base}/finished")
+    ensure_namespace(spark, namespace)
+    for name, df in results.items():
+        columns = ", ".join(f"`{c}`" for c in df.columns)
+        latest = f"SELECT max({RUN}) FROM parquet.`{base}/finished`"
+        spark.sql(
+            f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT {columns} FROM parquet.`{base}/{name}` WHERE {RUN} = ({latest})"
+        )
+
+
 def current_run(spark: SparkSession, base: str) -> str | None:
     """The folder of the newest complete run under ``base``.
 

@@ -22,12 +22,6 @@ from shoplens.sources.runs import new_run_id, read_current, write_run
 CSV_OPTIONS = {"header": "true", "escape": '"'}
 
 
-def replace_table(df: DataFrame, base: str, fmt: str = "parquet") -> DataFrame:
-    """Make ``df`` the current table at ``base`` (a new run folder) and return the written rows."""
-    path = write_run(df, base, fmt)
-    return df.sparkSession.read.format(fmt).load(path)
-
-
 def csv_export(df: DataFrame, base: str, single_file: bool = False) -> str:
     """Write CSV with a header and quoted fields as the newest run under ``base``; returns its folder."""
     return write_run(df.coalesce(1) if single_file else df, base, "csv", CSV_OPTIONS)

@@ -21,7 +21,7 @@ def scored_by_folder(spark):
 
 
 REPORTS = [
-    (rfm._public, rfm.RFM_SEGMENTATION_SQL),
+    (rfm.published_rows, rfm.RFM_SEGMENTATION_SQL),
     (rfm.segment_summary, rfm.SEGMENT_SUMMARY_SQL),
     (rfm.segment_detail, rfm.SEGMENT_DETAIL_SQL),
     (rfm.segment_actions, rfm.SEGMENT_ACTIONS_SQL),
@@ -95,9 +95,9 @@ def test_scores_do_not_depend_on_partitioning(spark, sf001):
     key = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
-        few = rfm._public(rfm.scored_customers(spark, sf001)).collect()
+        few = rfm.published_rows(rfm.scored_customers(spark, sf001)).collect()
         spark.conf.set("spark.sql.shuffle.partitions", "13")
-        many = rfm._public(rfm.scored_customers(spark, sf001)).collect()
+        many = rfm.published_rows(rfm.scored_customers(spark, sf001)).collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", key)
     assert sorted(few) == sorted(many)
