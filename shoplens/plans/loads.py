@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.session import scratch_path
 from shoplens.sources.ingest import bulk_ingest, catalog_row_counts, ingest_summary, marketplace_sources, validated_load
-from shoplens.sources.sinks import merge_by_key
+from shoplens.sources.keyed import merge_by_key
 from shoplens.sources.tables import Tables
 
 NAMESPACE = "marketplace"

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.exprs import SPEND_TIERS, cohort_slice, filter_above, pct, risk_band, round_half_even, safe_ratio, spend_tier
-from shoplens.sources.runs import current_run, ensure_namespace, publish, register
-from shoplens.sources.sinks import merge_by_key
+from shoplens.sources.keyed import merge_by_key, register_keyed
+from shoplens.sources.runs import ensure_namespace, publish
 
 PREDICTION_COLUMNS = (
     "customer_id",
@@ -293,6 +293,6 @@ def upsert_predictions(target_path: str, fresh: DataFrame, spark: SparkSession,
     """
     merged = merge_by_key(spark, target_path, fresh.select(*PREDICTION_COLUMNS), ["customer_id"])
     ensure_namespace(spark, namespace)
-    register(spark, namespace, "churn_predictions", current_run(spark, target_path))
+    register_keyed(spark, target_path, namespace, "churn_predictions")
     publish(risk_distribution(merged), f"{target_path.rstrip('/')}_risk_mix", namespace, "churn_risk_mix")
     return merged

@@ -1,23 +1,10 @@
-"""Table sinks: replace, keyed merge (upsert), CSV export and change logs for streaming aggregates.
-
-Nothing here overwrites a folder in place.  "Replacing" a table writes a new
-run folder under it (see ``sources.runs``) and readers take the newest run,
-so a failed write leaves the previous table intact and earlier runs are
-never deleted.  A keyed merge reads the current run, combines it with the
-incoming rows and writes the result as the next run; merging the same rows
-again produces a run with identical content.
-"""
+"""CSV export."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import DataFrame
 
-from shoplens.sources.runs import new_run_id, read_current, write_run
+from shoplens.sources.runs import write_run
 
 CSV_OPTIONS = {"header": "true", "escape": '"'}
 
@@ -25,52 +12,3 @@ CSV_OPTIONS = {"header": "true", "escape": '"'}
 def csv_export(df: DataFrame, base: str, single_file: bool = False) -> str:
     """Write CSV with a header and quoted fields as the newest run under ``base``; returns its folder."""
     return write_run(df.coalesce(1) if single_file else df, base, "csv", CSV_OPTIONS)
-
-
-def read_versioned(spark: SparkSession, target: str) -> DataFrame | None:
-    """The current rows of a table maintained by ``merge_by_key``."""
-    return read_current(spark, target)
-
-
-def merge_by_key(spark: SparkSession, target: str, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert ``fresh`` into the table at ``target`` by ``keys``.
-
-    Rows of ``fresh`` replace current rows with the same key and new keys are
-    inserted; current rows whose key is absent from ``fresh`` are kept.
-    Within ``fresh`` one row per key is kept.  Returns the new current table.
-    """
-    keys = list(keys)
-    incoming = fresh.dropDuplicates(keys)
-    current = read_current(spark, target)
-    if current is None:
-        merged = incoming
-    else:
-        kept = current.join(incoming.select(*keys), keys, "left_anti")
-        merged = incoming.unionByName(kept.select(*incoming.columns))
-    return spark.read.parquet(write_run(merged, target))
-
-
-# ---------------------------------------------------------------- change logs for streaming aggregates
-
-BATCH = "batch_id"
-ATTEMPT = "attempt"
-
-
-def append_changes(batch: DataFrame, target: str, batch_id: int) -> None:
-    """Write one micro-batch's changed rows under ``<target>/batch_id=<id>/attempt=<new id>``.
-
-    A batch replayed after a failure writes the same rows again as another
-    attempt of the same batch id; readers treat all attempts of a batch as
-    one, so the log stays exactly-once and no earlier folder is touched.
-    """
-    batch.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/{BATCH}={int(batch_id)}/{ATTEMPT}={new_run_id()}")
-
-
-def read_latest(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame | None:
-    """The current table behind a change log: for each key, its row from the latest batch."""
-    try:
-        log = spark.read.parquet(target)
-    except AnalysisException:
-        return None
-    latest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc(), F.col(ATTEMPT).desc())
-    return log.withColumn("_latest", F.row_number().over(latest)).where(F.col("_latest") == 1).drop("_latest", BATCH, ATTEMPT)

@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.exprs import line_value, safe_ratio
-from shoplens.session import scratch_path
-from shoplens.sources.sinks import append_changes, read_latest
+from shoplens.session import scratch_path, shared_dir
+from shoplens.sources.keyed import add_changes, merge_by_key, newest, read_changes, read_keyed
 from shoplens.sources.tables import SCHEMAS, table_path
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -65,9 +65,9 @@ def _run(query_writer, checkpoint: str) -> None:
 def _kept_current(totals: DataFrame, target: str, checkpoint: str, keys: list[str]) -> DataFrame:
     """Take in what has arrived and return the current row of each key; no rows if nothing ever arrived."""
     spark = totals.sparkSession
-    log = totals.writeStream.outputMode("update").foreachBatch(lambda batch, number: append_changes(batch, target, number))
+    log = totals.writeStream.outputMode("update").foreachBatch(lambda batch, _: add_changes(batch, target, newest(keys)))
     _run(log, checkpoint)
-    current = read_latest(spark, target, keys)
+    current = read_changes(spark, target, newest(keys))
     return spark.createDataFrame([], totals.schema) if current is None else current
 
 
@@ -95,11 +95,12 @@ def account_totals(
 ) -> DataFrame:
     """Per account: line rows, distinct orders, spend and latest purchase, kept current as lines stream in.
 
-    The stream keeps totals per order.  Orders, and with them the accounts, are
-    looked up when the table is read, so lines may arrive before their order
-    and count once it is there.  Pass ``orders_table``, the table that
-    ``ingest_orders`` keeps (one row per order), to skip deduplicating the raw
-    export each time.
+    The stream keeps totals per order under ``<target>/orders``.  After each
+    batch the accounts of its orders are brought up to date in the table under
+    ``<target>/accounts``, where they can be read at any time.  Lines may
+    arrive before their order and count from the next call on once it is
+    there.  Pass ``orders_table``, the table that ``ingest_orders`` keeps (one
+    row per order), to skip deduplicating the raw export each time.
     """
     use_disk_state(spark)
     if orders_table is not None:
@@ -114,16 +115,67 @@ def account_totals(
     lines = table_stream(spark, folder, "order_items", max_files).groupBy("order_id").agg(
         F.count("*").alias("line_rows"), F.sum(line_value().cast("decimal(28,2)")).alias("spend")
     )
-    return (
-        _kept_current(lines, target, checkpoint, ["order_id"])
-        .join(orders, "order_id")
-        .groupBy("customer_id")
-        .agg(
+    per_order, accounts, latest = f"{target}/orders", f"{target}/accounts", newest(["order_id"])
+
+    def of_accounts(known: DataFrame) -> DataFrame:
+        return read_changes(spark, per_order, latest).join(known, "order_id").groupBy("customer_id").agg(
             F.sum("line_rows").alias("line_rows"),
             F.count("*").alias("orders"),
             F.coalesce(F.sum("spend"), F.lit(0)).cast("double").alias("spend"),
             F.max("order_purchase_timestamp").alias("last_purchase"),
         )
+
+    def take_in(batch: DataFrame, _: int) -> None:
+        batch = batch.checkpoint()
+        add_changes(batch, per_order, latest)
+        changed = orders.join(batch.select("order_id"), "order_id", "left_semi").select("customer_id").distinct()
+        if not batch.isEmpty():
+            merge_by_key(spark, accounts, of_accounts(orders.join(changed, "customer_id", "left_semi")), ["customer_id"])
+
+    shared_dir(spark)
+    _run(lines.writeStream.outputMode("update").foreachBatch(take_in), checkpoint)
+    current = read_keyed(spark, accounts)
+    if current is None:
+        return spark.createDataFrame([], "customer_id string, line_rows long, orders long, spend double, last_purchase timestamp_ntz")
+    # Orders that came after their lines are in no batch of lines.
+    late = of_accounts(orders).join(current, ["customer_id", "line_rows", "orders"], "left_anti")
+    return merge_by_key(spark, accounts, late, ["customer_id"])
+
+
+# ---------------------------------------------------------------- current state of orders from their changes
+
+# What can happen to an order; of changes at the same time the later one in this list counts.
+ORDER_CHANGES = ("created", "approved", "shipped", "delivered")
+CHANGE_FIELDS = "order_id string, customer_id string, change string, changed_at timestamp_ntz"
+
+
+def _order_state(rows: DataFrame) -> DataFrame:
+    """One row per order with its distinct changes: a handful, however often each of them arrived."""
+    return rows.groupBy("order_id").agg(
+        F.min("customer_id").alias("customer_id"), F.array_distinct(F.flatten(F.collect_set("seen"))).alias("seen")
+    )
+
+
+def current_orders(spark: SparkSession, log: str, target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+    """Follow the order changes that land in the folder ``log`` and return the current row of each order.
+
+    Changes may arrive in any order and more than once.  The latest one by its
+    own time gives ``last_change`` and ``changed_at``.
+    """
+    reader = spark.readStream.schema(CHANGE_FIELDS)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    place = F.array_position(F.lit(list(ORDER_CHANGES)), F.col("change")).alias("place")
+    seen = F.array(F.struct("changed_at", place, "change")).alias("seen")
+    changes = reader.parquet(log).select("order_id", "customer_id", seen)
+    _run(changes.writeStream.foreachBatch(lambda batch, _: add_changes(batch, target, _order_state)), checkpoint)
+    state = read_changes(spark, target, _order_state)
+    if state is None:
+        return spark.createDataFrame([], "order_id string, customer_id string, last_change string, changed_at timestamp_ntz, changes long")
+    last = F.array_max("seen")
+    return state.select(
+        "order_id", "customer_id", last["change"].alias("last_change"), last["changed_at"].alias("changed_at"),
+        F.size("seen").cast("bigint").alias("changes"),
     )
 
 

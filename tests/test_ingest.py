@@ -12,7 +12,7 @@ from oracle import assert_same, duck
 from shoplens.plans import loads, profiling, rfm
 from shoplens.sources import ingest
 from shoplens.sources.runs import write_run
-from shoplens.sources.sinks import merge_by_key, read_versioned
+from shoplens.sources.keyed import merge_by_key, read_keyed
 from shoplens.sources.tables import SCHEMAS
 
 
@@ -127,9 +127,9 @@ def test_upsert_is_idempotent_and_keeps_unmatched_rows(spark, scratch):
     target = os.path.join(scratch, "t")
     merge_by_key(spark, target, spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), ["k"])
     merge_by_key(spark, target, spark.createDataFrame([("b", 20), ("c", 30)], "k string, v int"), ["k"])
-    once = sorted(read_versioned(spark, target).collect())
+    once = sorted(read_keyed(spark, target).collect())
     merge_by_key(spark, target, spark.createDataFrame([("b", 20), ("c", 30)], "k string, v int"), ["k"])
-    assert sorted(read_versioned(spark, target).collect()) == once == [("a", 1), ("b", 20), ("c", 30)]
+    assert sorted(read_keyed(spark, target).collect()) == once == [("a", 1), ("b", 20), ("c", 30)]
 
 
 def test_orders_upsert_matches_distinct_orders(spark, folder, scratch):

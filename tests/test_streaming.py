@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 
@@ -86,3 +87,20 @@ def test_restart_from_checkpoint_neither_loses_nor_doubles(spark, tiny, scratch)
         spark, landing, os.path.join(scratch, "acct2"), os.path.join(scratch, "acct2_ck"), orders_table=target
     )
     assert sorted(from_ingested.collect()) == sorted(rerun.collect())
+
+
+def test_order_changes_in_any_order_and_twice(spark, scratch):
+    """Made-up changes of three orders; the newest files arrive first, and one arrives again after a restart."""
+    at = [datetime.datetime(2023, month, 1) for month in range(1, 5)]
+    files = [
+        [("o1", "c1", "delivered", at[3]), ("o2", "c2", "shipped", at[2])],
+        [("o1", "c1", "shipped", at[1]), ("o3", "c3", "approved", at[0]), ("o3", "c3", "created", at[0])],
+        [("o1", "c1", "created", at[0]), ("o2", "c2", "created", at[0])],
+    ]
+    log, paths = os.path.join(scratch, "log"), [os.path.join(scratch, name) for name in ("table", "checkpoint")]
+    for number, rows in enumerate([*files, files[0]]):
+        spark.createDataFrame(rows, jobs.CHANGE_FIELDS).coalesce(1).write.parquet(f"{log}/{number}")
+        found = jobs.current_orders(spark, f"{log}/*", *paths, max_files=1)
+    assert sorted(map(tuple, found.collect())) == [
+        ("o1", "c1", "delivered", at[3], 3), ("o2", "c2", "shipped", at[2], 2), ("o3", "c3", "approved", at[0], 2),
+    ]
