@@ -10,20 +10,21 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
-    re.DOTALL | re.IGNORECASE,
-)
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)")
+# The rest of a tag: a bracket inside quotes does not end it.
+_REST = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
+# Elements whose content is no text of the page.
+_RAW = {t: re.compile(rf"</{t}\s*+>", re.IGNORECASE) for t in "script style template noscript textarea title svg iframe select".split()}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 
@@ -54,7 +55,8 @@ class Element:
     parent: Element | None
     pull: float  # above 0 towards boilerplate, below 0 towards content
     named: bool = False  # its names speak for boilerplate, its tag does not
-    held: int = 0  # characters of content inside, counted for named elements
+    telling: Element | None = None  # the nearest element, itself included, that speaks for either
+    held: int = 0  # characters of content inside
 
 
 @dataclass
@@ -69,12 +71,49 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def _opened(tag: str, attributes: str, parent: Element) -> Element:
+def _tokens(page: str) -> Iterator[tuple[str, str, str, str]]:
+    """(text, "", "", "") or ("", slash, tag, attributes) in page order, without comments, scripts and the like.
+
+    Every character is looked at a bounded number of times.  A bracket that no
+    other one closes is text.  Where a quote is never closed, quotes count no
+    more in the rest of the page.
+    """
+    at, last, quotes = 0, page.rfind(">"), True
+    while at < len(page):
+        start = page.find("<", at)
+        if start < 0 or start > last:
+            yield page[at:], "", "", ""
+            return
+        if start > at:
+            yield page[at:start], "", "", ""
+        tag = _TAG.match(page, start)
+        if tag is None:
+            if page.startswith("<!--", start):
+                end = page.find("-->", start + 4)
+                at = end + 3 if end >= 0 else len(page)
+            elif page.startswith(("<!", "<?"), start):
+                at = page.find(">", start) + 1
+            else:
+                yield "<", "", "", ""
+                at = start + 1
+            continue
+        rest = _REST.match(page, tag.end()) if quotes else None
+        quotes = rest is not None
+        at = rest.end() if rest else page.find(">", tag.end()) + 1
+        name = tag[2].lower()
+        if name in _RAW and not tag[1]:
+            closed = _RAW[name].search(page, at)
+            at = closed.end() if closed else len(page)
+        else:
+            yield "", tag[1], name, page[tag.end() : at - 1]
+
+
+def _opened(tag: str, attributes: str, parent: Element, in_content: bool) -> Element:
     """The element, with how much it speaks for boilerplate by itself."""
     own, named = 0.0, False
     if tag in BOILERPLATE_TAGS or _HIDDEN.search(attributes):
         own = 4.0
-    elif tag == "header" and not _within(parent, CONTENT_TAGS):
+    elif tag == "header" and not in_content:
         own = 4.0
     elif tag in CONTENT_TAGS:
         own = -2.0
@@ -96,41 +135,32 @@ def _inherit(elements: list[Element], blocks: list[Block]) -> None:
     the article as well, so names do not count where most of the content is:
     the text whose nearest telling element is content, or all text if none is.
     """
-    if any(element.named for element in elements):
-        sizes = [sum(map(len, block.parts)) - block.linked for block in blocks]
-        marked = []
-        for block, size in zip(blocks, sizes, strict=True):
-            element = block.element
-            while element.parent is not None and not element.pull:
-                element = element.parent
-            marked.append(size if element.pull < 0 and not element.named else 0)
-        weights = marked if any(marked) else sizes
-        for block, weight in zip(blocks, weights, strict=True):
-            element = block.element
-            while element is not None:
-                element.held += weight if element.named else 0
-                element = element.parent
-        for element in elements:
-            if element.named and 2 * element.held > sum(weights):
-                element.pull = min(element.pull, 0.0)
+    # Parents come before what is inside them.
+    for element in elements:
+        element.telling = element if element.pull or element.parent.telling is None else element.parent.telling
+    sizes = [sum(map(len, block.parts)) - block.linked for block in blocks]
+    marked = []
+    for block, size in zip(blocks, sizes, strict=True):
+        nearest = block.element.telling
+        marked.append(size if nearest is not None and nearest.pull < 0 and not nearest.named else 0)
+    weights = marked if any(marked) else sizes
+    for block, weight in zip(blocks, weights, strict=True):
+        block.element.held += weight
+    for element in reversed(elements):
+        element.parent.held += element.held
+    for element in elements:
+        if element.named and 2 * element.held > sum(weights):
+            element.pull = min(element.pull, 0.0)
     for element in elements:
         own, around = element.pull, element.parent.pull
         # What is boilerplate stays so, whatever is inside it.
         element.pull = max(own, around) if around > 0 or own > 0 else min(own, around)
 
 
-def _within(element: Element | None, tags: frozenset[str]) -> bool:
-    while element is not None:
-        if element.tag in tags:
-            return True
-        element = element.parent
-    return False
-
-
 def blocks_of(page: str) -> list[Block]:
     """Text blocks in page order.  Unclosed and stray tags are taken as browsers take them, roughly."""
     root = Element("", None, 0.0)
-    at, links, found, elements = root, 0, [], []
+    at, links, found, elements, opened = root, 0, [], [], Counter()
     block = Block(root)
 
     def end_block() -> None:
@@ -139,30 +169,30 @@ def blocks_of(page: str) -> list[Block]:
             found.append(block)
         block = Block(at)
 
-    for token in _TOKEN.finditer(page):
-        tag = token[3]
-        if tag is None:
-            text = token[0]
-            if text[0] != "<" or text == "<":
-                block.parts.append(text)
-                block.linked += len(text) if links else 0
+    for text, slash, tag, attributes in _tokens(page):
+        if text:
+            block.parts.append(text)
+            block.linked += len(text) if links else 0
             continue
-        tag = tag.lower()
         if tag == "a":
-            links = 0 if token[2] else 1
+            links = 0 if slash else 1
         if tag in INLINE:
             continue
-        if not token[2]:
+        if not slash:
             if tag == "p" and at.tag == "p":
-                at = at.parent or root
+                opened[at.tag] -= 1
+                at = at.parent
             if tag not in VOID:
-                at = _opened(tag, token[4], at)
+                at = _opened(tag, attributes, at, any(opened[t] for t in CONTENT_TAGS))
                 elements.append(at)
-        else:
-            opened = at
-            while opened is not None and opened.tag != tag:
-                opened = opened.parent
-            at = opened.parent if opened is not None and opened.parent is not None else at
+                opened[tag] += 1
+        elif opened[tag]:
+            # What was not closed inside ends with it.
+            while at.tag != tag:
+                opened[at.tag] -= 1
+                at = at.parent
+            opened[tag] -= 1
+            at = at.parent
         end_block()
     end_block()
     _inherit(elements, found)
@@ -182,31 +212,44 @@ def minimum_cut(source: list[float], sink: list[float], edges: dict[tuple[int, i
     for (a, b), capacity in edges.items():
         left[a][b] = left[a].get(b, 0.0) + capacity
         left[b][a] = left[b].get(a, 0.0) + capacity
-    while True:
-        came = {i: i for i in range(n) if surplus[i] > 1e-9}
-        queue, needy = deque(came), None
-        while queue and needy is None:
-            i = queue.popleft()
-            for j, capacity in left[i].items():
-                if capacity > 1e-9 and j not in came:
-                    came[j] = i
-                    if surplus[j] < -1e-9:
-                        needy = j
-                        break
-                    queue.append(j)
-        if needy is None:
-            return [i in came for i in range(n)]
-        path = [needy]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        path.reverse()
-        steps = list(zip(path, path[1:], strict=False))
-        flow = min(surplus[path[0]], -surplus[needy], *(left[a][b] for a, b in steps))
-        surplus[path[0]] -= flow
-        surplus[needy] += flow
-        for a, b in steps:
-            left[a][b] -= flow
-            left[b][a] += flow
+    settled = [False] * n
+    for needy in range(n):
+        while surplus[needy] < -1e-9:
+            # Searched from the need, which a surplus close by can mostly meet.
+            came, queue, giver = {needy: needy}, deque([needy]), None
+            while queue and giver is None:
+                i = queue.popleft()
+                for j in left[i]:
+                    if j not in came and not settled[j] and left[j][i] > 1e-9:
+                        came[j] = i
+                        if surplus[j] > 1e-9:
+                            giver = j
+                            break
+                        queue.append(j)
+            if giver is None:
+                # Nothing can flow here any more, nor through here to others.
+                for i in came:
+                    settled[i] = True
+                break
+            path = [giver]
+            while path[-1] != needy:
+                path.append(came[path[-1]])
+            steps = list(pairwise(path))
+            flow = min(surplus[giver], -surplus[needy], *(left[a][b] for a, b in steps))
+            surplus[giver] -= flow
+            surplus[needy] += flow
+            for a, b in steps:
+                left[a][b] -= flow
+                left[b][a] += flow
+    fed = [surplus[i] > 1e-9 for i in range(n)]
+    queue = deque(i for i in range(n) if fed[i])
+    while queue:
+        i = queue.popleft()
+        for j, capacity in left[i].items():
+            if capacity > 1e-9 and not fed[j]:
+                fed[j] = True
+                queue.append(j)
+    return fed
 
 
 def main_text(page: str, smoothness: float = 0.4) -> str:

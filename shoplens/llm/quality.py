@@ -25,6 +25,9 @@ au avec ce dans de des du elle en est et la le les par pas pour que qui sur un u
 al como con del el es las los no para por se su una y
 """.split()
 
+# Marks that may stand before or after a word.
+MARKS = ".,;:!?\"'()[]{}«»„“”‘’…¿¡*-–—"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -53,7 +56,7 @@ def _computed(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline_outer(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
-def measured(docs: DataFrame) -> DataFrame:
+def measured(docs: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """``docs`` with the counts that rules refer to; see ``judged``."""
     text = F.coalesce("text", F.lit(""))
     has_word = r"[^\x20\x09-\x0D]"
@@ -74,7 +77,7 @@ def measured(docs: DataFrame) -> DataFrame:
         n_words=F.size("_words").cast("long"),
         n_lines=F.size("_lines").cast("long"),
         n_dup_lines=(F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        n_stop_words=F.size(F.filter("_words", lambda w: w.isin(STOP_WORDS))).cast("long"),
+        n_stop_words=F.size(F.filter("_words", lambda w: F.lower(F.btrim(w, F.lit(MARKS))).isin(list(stop_words)))).cast("long"),
         _windows=F.sort_array(window),
     ).drop("_words", "_lines")
     repeated = F.filter(
@@ -102,18 +105,21 @@ def _passes(rule: Rule) -> Column:
     return kept
 
 
-def judged(docs: DataFrame, rules: Sequence[Rule] = RULES, *, least_words: int = 50) -> DataFrame:
+def judged(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, *, least_words: int = 50, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """``docs`` with counts, ``base_failed``, the names of ``broken_rules``, and ``kept``.
 
     Needs a column ``text``; columns that have the name of an added one are
     replaced.  A null or empty text has no words and fails.  Texts under
     ``least_words`` words fail, and those with over half their words in
     three-word windows that occur again in the text; these are matched by
-    64-bit hashes.  Every row is judged on its own, so repeated rows get equal
+    64-bit hashes.  Stop words count in any case and with marks around them;
+    for languages beside those of STOP_WORDS, pass their own.  Every row is judged on its own, so repeated rows get equal
     verdicts, and an empty table stays empty.
     """
     added = ["word_chars", "n_symbols", "n_words", "n_lines", "n_dup_lines", "n_stop_words", "n_repeat_words"]
-    counts = measured(docs.drop(*added, "base_failed", "broken_rules", "kept"))
+    counts = measured(docs.drop(*added, "base_failed", "broken_rules", "kept"), stop_words)
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     broken = F.array_compact(F.array(*[F.when(~_passes(r), F.lit(r.name)) for r in rules]))
     verdicts = counts.select("*", failed.alias("base_failed"), broken.alias("broken_rules"))

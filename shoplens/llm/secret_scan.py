@@ -29,10 +29,10 @@ LEAST_ASSIGNED = 6
 
 # Words of a text that may be keys: long, without the marks of prose.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Forms that look random but are public: checksums, UUIDs, numbers, and names made of words.
+# Forms that look random but are public: checksums, UUIDs, numbers, and names made of several words.
 KNOWN = re.compile(
     r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
-    r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9+/_=-]+|[+/_=-]*(?:[A-Z]?[a-z]+|[A-Z]+)(?:[+/_=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[+/_=-]*)"
+    r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9+/_=-]+|[+/_=-]*(?:[A-Z]?[a-z]+|[A-Z]+)(?:[+/_=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))+[+/_=-]*)"
 )
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -80,7 +80,8 @@ def scan(docs: DataFrame, ranks: str, *, most_per_token: float = 1.9, mark: str
     empty.  ``ranks`` is the path of a tiktoken vocabulary.  Beside the known
     forms, strings of 20 characters or more with under ``most_per_token``
     characters per token are secrets, unless they are checksums, UUIDs, numbers
-    or names made of words.
+    or names made of
+    several words.
     """
     kept = docs.drop("spans", "redacted")
     span = T.StructType().add("kind", "string").add("start", "integer").add("end", "integer")

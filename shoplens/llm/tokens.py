@@ -35,10 +35,10 @@ class _Numbered(dict):
 
 
 class Encoder:
-    """Ids of texts under a tokenizer file, without special tokens.
+    """Ids of texts under a tokenizer file, as the tokenizers library gives them without special tokens around.
 
-    Strings of special tokens inside a text are ordinary text.  ``keep_chars``
-    bounds the memory of the remembered pieces.
+    A text that itself holds the string of an added token has that token's id.
+    ``keep_chars`` bounds the memory of the remembered pieces.
     """
 
     def __init__(self, path: str, keep_chars: int = 8_000_000):
@@ -46,7 +46,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        # Texts with any of these are encoded whole.
+        self._apart = [*_SEPARATORS, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())]
         self._keep_chars = keep_chars
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._numbers = _Numbered()
@@ -111,7 +112,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the number of ids of each text."""
-        if not self._by_piece or any(c in t for t in texts for c in _SEPARATORS):
+        if not self._by_piece or any(c in t for t in texts for c in self._apart):
             return self._whole(texts)
         return self._from_pieces(texts)
 

@@ -143,6 +143,8 @@ def write_archives(
     return pages.sparkSession.createDataFrame(sorted(paths), "path string")
 
 
+# Records that hold a page or refer to one.
+PAGE_TYPES = ("response", "resource", "revisit")
 SEGMENT = "record string, number int, total long, type string, uri string, digest string, refers_to string, block binary"
 
 
@@ -179,11 +181,15 @@ def read_segments(archives: DataFrame) -> DataFrame:
 
 
 def read_pages(archives: DataFrame) -> DataFrame:
-    """Pages of the archives: page_id, uri, type, digest, n_bytes, refers_to and ``payload`` (null for revisits).
+    """Pages of the archives: record, page_id, uri, type, digest, n_bytes, refers_to and ``payload``.
 
-    Fails if a segment is missing, or if a payload differs from its digest.
+    Archives of any writer can be read.  ``page_id`` and ``refers_to`` are null
+    if ``record``, the record's own identifier, is not one that
+    ``write_archives`` gives.  Records that hold no page, such as requests, are
+    skipped, and revisits have no payload.  Fails if a segment is missing, or
+    if a payload differs from a SHA-1 digest that its record states.
     """
-    segments = read_segments(archives)
+    segments = read_segments(archives).where(F.col("type").isin(*PAGE_TYPES, "continuation"))
     about = ["type", "uri", "digest", "refers_to"]
     whole = segments.where("number is null").select("record", *about, F.array("block").alias("blocks"), F.lit(None).cast("long").alias("total"))
     parts = segments.where("number is not null").groupBy("record").agg(
@@ -193,11 +199,13 @@ def read_pages(archives: DataFrame) -> DataFrame:
     )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.binary()]
-        schema = pa.schema(list(zip(["page_id", "uri", "type", "digest", "n_bytes", "refers_to", "payload"], kinds, strict=True)))
+        names = ["record", "page_id", "uri", "type", "digest", "n_bytes", "refers_to", "payload"]
+        kinds = [pa.string(), pa.int64(), *[pa.string()] * 3, pa.int64(), pa.int64(), pa.binary()]
+        schema = pa.schema(list(zip(names, kinds, strict=True)))
 
         def page(name: str | None) -> int | None:
-            return int(name.strip("<>").split(":")[2]) if name else None
+            own = re.match(r"<urn:page:(-?\d+)[:>]", name or "")
+            return int(own[1]) if own else None
 
         for batch in batches:
             for begin in range(0, batch.num_rows, 200):
@@ -206,22 +214,24 @@ def read_pages(archives: DataFrame) -> DataFrame:
                     block = b"".join(row["blocks"])
                     if row["total"] not in (None, len(block)):
                         raise ValueError(f"{row['record']}: segments have {len(block)} bytes of {row['total']}")
-                    head, _, body = block.partition(b"\r\n\r\n")
-                    payload = unchunked(body) if b"transfer-encoding: chunked" in head.lower() else None
-                    digest = row["digest"].removeprefix("sha1:")
-                    if payload is None:
-                        size = int(re.search(rb"(?i)content-length: *(\d+)", head)[1])
-                    elif payload_digest(payload) != digest:
+                    head, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+                    digest = (row["digest"] or "").removeprefix("sha1:") or None
+                    if re.search(rb"(?im)^transfer-encoding:.*chunked", head):
+                        payload = unchunked(payload)
+                    if row["type"] == "revisit":
+                        payload, stated = None, re.search(rb"(?im)^content-length: *(\d+)", head)
+                        size = int(stated[1]) if stated else None
+                    elif digest and ":" not in digest and payload_digest(payload) != digest.upper():
                         raise ValueError(f"{row['record']}: the payload differs from its digest")
                     else:
                         size = len(payload)
                     rows.append({
-                        "page_id": page(row["record"]), "uri": row["uri"], "type": row["type"], "digest": digest,
+                        "record": row["record"], "page_id": page(row["record"]), "uri": row["uri"], "type": row["type"], "digest": digest,
                         "n_bytes": size, "refers_to": page(row["refers_to"]), "payload": payload,
                     })
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    fields = "page_id long, uri string, type string, digest string, n_bytes long, refers_to long, payload binary"
+    fields = "record string, page_id long, uri string, type string, digest string, n_bytes long, refers_to long, payload binary"
     return whole.unionByName(parts.select(whole.columns)).mapInArrow(decode, fields)
 
 

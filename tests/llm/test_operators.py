@@ -43,10 +43,9 @@ def test_ids_equal_those_of_whole_texts(name):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(os.path.join(FOLDER, name))
-    plain.encode_special_tokens = True
     texts = [
         "", " ", "It's  a\n\ntest ,of\ttext. ",
-        "a\x1cb \x1f c", "a\x02b \x02 c\x02!", "é é ½ x² y", "<|endoftext|> ok", prose(1, 500),
+        "a\x1cb \x1f c", "a\x02b \x02 c\x02!", "é é ½ x² y", "<|endoftext|> ok", "a  <|endoftext|>b<|startoftext|>", prose(1, 500),
     ]
     encode = tokens.Encoder(os.path.join(FOLDER, name), keep_chars=50)
     for _ in range(3):
