@@ -20,6 +20,9 @@ from shoplens.llm import tokens
 
 PIECES = "doc_id {id}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
+# Characters of words whose ids a task remembers; the index beside them needs memory too.
+KEPT_CHARS = 4_000_000
+
 
 class Bm25:
     """Inverted index over the token ids of one shard of documents."""
@@ -145,7 +148,7 @@ def pack_documents(
     schema = PIECES.format(id=docs.schema["doc_id"].dataType.simpleString())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = tokens.encoder(tokenizer).encode, Packer(window)
+        encode, packer = tokens.encoder(tokenizer, KEPT_CHARS).encode, Packer(window)
         first = TaskContext.get().partitionId() << 40
         id_type = pa.int64()
 

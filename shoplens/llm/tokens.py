@@ -118,9 +118,9 @@ class Encoder:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, keep_chars: int = 8_000_000) -> Encoder:
     """The task's encoder; Python workers keep it between tasks."""
-    return Encoder(path)
+    return Encoder(path, keep_chars)
 
 
 def slices(texts: pa.Array, chars: int = _SLICE_CHARS):
