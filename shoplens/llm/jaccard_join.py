@@ -175,7 +175,9 @@ def _sketched(docs: DataFrame, words: int) -> DataFrame:
                 sketches.append(sketch(runs).tobytes())
             columns = [batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "content", "sketch"])
-        _HASHES.clear()  # workers go on to other stages
+        # Workers go on to other stages, which need the memory.
+        _HASHES.clear()
+        pa.default_memory_pool().release_unused()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(add, f"doc_id {kind}, content binary, sketch binary")

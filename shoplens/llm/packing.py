@@ -179,9 +179,11 @@ def pack_documents(
                     packer.add(doc_ids[begin + k].as_py(), part)
                 if packer.held >= shard_tokens:
                     packer.pack(last=False)
+                    pa.default_memory_pool().release_unused()
                 yield from placed()
         packer.pack(last=True)
         yield from placed()
+        pa.default_memory_pool().release_unused()
 
     return near.select("doc_id", "text").mapInArrow(pack, schema)
 

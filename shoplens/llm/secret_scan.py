@@ -102,6 +102,7 @@ def scan(docs: DataFrame, ranks: str, *, most_per_token: float = 1.9, mark: str
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(spans, kinds), redacted], [*batch.schema.names, "spans", "redacted"]
             )
+        pa.default_memory_pool().release_unused()
 
     return kept.mapInArrow(find, schema)
 
