@@ -11,8 +11,12 @@ more of them for texts whose buckets were split more often.
 
 Comparing a bucket gives a spanning forest of the pairs whose sketches may
 belong to similar sets, so that a group of thousands of near copies takes as
-many links as it has members.  Within each group that these links connect, all
-pairs are then compared on the full shingle sets, large groups in blocks.
+many links as it has members.  Links are then counted on the full shingle sets
+of each group that the forest connects.  In a large group, every set is first
+compared with the one that has most links.  Jaccard distances obey the triangle
+inequality, so all sets within half the allowed distance of it are similar to
+each other without a comparison.  Only the others are compared with the whole
+group, in blocks.
 """
 
 from __future__ import annotations
@@ -355,15 +359,37 @@ def similar_sets(values: np.ndarray, sizes: np.ndarray, second: np.ndarray, simi
     return alike.sum(1), via
 
 
-def _compared(groups: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
+def _with_blocks(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``members`` (id, component, leader, size) with ``near``, and the group's numbers of ``near_blocks`` and ``far_blocks``.
+
+    Near are members of large groups within half the allowed distance of the
+    leader.  Every two of them are similar, so their blocks need not meet.
+    """
+    large = members.where(F.col("size") > BLOCK)
+    leaders = sets.join(_looked_up(large.select(F.col("leader").alias("id")).distinct()), "id", "left_semi")
+    leaders = leaders.groupBy("component").agg(F.min_by("runs", "id").alias("leading"))
+    common = F.size(F.array_intersect("runs", "leading"))
+    close = common >= (1 + similarity) / 2 * (F.size("runs") + F.size("leading") - common)
+    near = sets.join(leaders, "component").where(close).select("id").distinct().withColumn("near", F.lit(True))
+    members = members.join(near, "id", "left").withColumn("near", F.coalesce("near", F.lit(False)))
+    blocks = [F.ceil(F.count_if(c) / BLOCK).cast("int") for c in (F.col("near"), ~F.col("near"))]
+    counts = members.groupBy("component").agg(
+        F.count_if("near").alias("all_near"), blocks[0].alias("near_blocks"), blocks[1].alias("far_blocks")
+    )
+    return members.join(counts, "component")
+
+
+def _compared(groups: DataFrame, met: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
     """(id, other, links): parts of each text's number of links, and links that connect all linked texts.
 
-    ``groups`` has the ``component`` of each ``node``; all pairs in one are
-    compared by their full shingle sets.  Members of a large one are dealt to
-    blocks, and each pair of blocks is a piece of work of its own.
+    ``groups`` has the ``component`` of each ``node``, and ``met`` the links
+    (a, b) that connect it.  Members are dealt to blocks, and each pair of blocks
+    that has to be compared is a piece of work of its own.
     """
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = groups.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", "blocks")
+    ends = met.select(F.col("a").alias("node")).union(met.select("b")).groupBy("node").count()
+    sizes = groups.join(ends, "node").groupBy("component")
+    sizes = sizes.agg(F.max_by("node", F.struct("count", "node")).alias("leader"), F.count("*").alias("size"))
+    members = _stored(groups.join(sizes, "component").withColumnRenamed("node", "id"), "members")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -372,8 +398,8 @@ def _compared(groups: DataFrame, docs: DataFrame, words: int, similarity: float)
                 runs = [np.unique((shingles(v.as_py() or "", words) >> np.uint64(32)).astype(np.uint32)) for v in some.column("text")]
                 ends = pa.array(np.cumsum([0, *map(len, runs)]), pa.int32())
                 values = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(runs).view(np.int32)))
-                columns = [some.column("doc_id"), some.column("component"), some.column("blocks"), values]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "component", "blocks", "runs"])
+                columns = [some.column("doc_id"), some.column("component"), values]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "component", "runs"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, sizes, values = np.empty((0, 5), np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
@@ -408,15 +434,24 @@ def _compared(groups: DataFrame, docs: DataFrame, words: int, similarity: float)
         if len(keys):
             yield links(len(keys))
 
-    found = docs.join(_looked_up(members, MOST_SENT // 4), "doc_id").select("doc_id", "component", "blocks", "text")
-    found = found.mapInArrow(sets, "id long, component long, blocks int, runs array<int>")
-    found = found.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    found = found.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    wanted = members.select(F.col("id").alias("doc_id"), "component")
+    found = docs.join(_looked_up(wanted, MOST_SENT // 2), "doc_id").select("doc_id", "component", "text")
+    found = _stored(found.mapInArrow(sets, "id long, component long, runs array<int>"), "sets")
+    members = _stored(_with_blocks(members, found, similarity), "blocks")
+    known = members.where("near and all_near > 1").select("id", F.col("leader").alias("other"), (F.col("all_near") - 1).alias("links"))
+
+    # Far blocks come first.  They meet all blocks, and near ones only these.
+    dealt = F.xxhash64("id")
+    block = F.when(F.col("near"), F.col("far_blocks") + F.pmod(dealt, "near_blocks")).otherwise(F.pmod(dealt, "far_blocks"))
+    met_blocks = F.col("far_blocks") + F.when(F.col("near"), 0).otherwise(F.col("near_blocks"))
+    places = members.where(met_blocks > 0).select("id", block.cast("int").alias("block"), met_blocks.alias("met_blocks"))
+    found = found.join(_looked_up(places, MOST_SENT // 2), "id")
+    found = found.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("met_blocks") - 1)))
     found = found.select(
         "component", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "id", "runs"
     )
     pieces = found.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high")
-    return pieces.mapInArrow(compare, "id long, other long, links long")
+    return pieces.mapInArrow(compare, "id long, other long, links long").union(known)
 
 
 def near_duplicates(
@@ -455,8 +490,9 @@ def near_duplicates(
             # One split more, as further runs may find slightly deeper buckets.
             runs = runs_needed(deepest + 1, similarity, recall)
             compared = _stored(compared.join(deeper.select(F.col("a").alias("id")), "id", "left_semi"), "deeper")
-    groups = _stored(connected_components(met.where("b is not null").select("a", "b").distinct()), "groups")
-    links = _stored(_compared(groups, docs, words, similarity), "links")
+    met = met.where("b is not null").select("a", "b").distinct()
+    groups = _stored(connected_components(met), "groups")
+    links = _stored(_compared(groups, met, docs, words, similarity), "links")
     degree = links.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("n"))
     linked = connected_components(links.select(F.col("id").alias("a"), F.col("other").alias("b"))).join(degree, "node")
     classes = texts.select("content", "id").join(linked, F.col("id") == F.col("node"), "left")

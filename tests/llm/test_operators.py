@@ -151,9 +151,13 @@ def test_mixed_texts_have_the_words_taken(docs):
     assert {r.doc_id: r.n for r in words.collect()} == taken
 
 
-@pytest.mark.parametrize("bucket", [None, 40])
-def test_near_duplicates_equal_brute_force(spark, none, bucket):
-    """A large group of near copies, copies, short and empty texts.  Small buckets force splits across tasks."""
+@pytest.mark.parametrize(("bucket", "block"), [(None, 512), (40, 512), (None, 20)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, bucket, block):
+    """A large group of near copies, copies, short and empty texts.
+
+    Small buckets force splits across tasks, and small blocks a count by the distance to the group's leader.
+    """
+    monkeypatch.setattr(jaccard_join, "BLOCK", block)
     draw, texts = random.Random(1), [prose(100 + i, 60) for i in range(60)]
     base = prose(7, 150).split()
     for _ in range(150):
