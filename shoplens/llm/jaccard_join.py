@@ -503,11 +503,21 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame, **options: object) -> DataFrame:
-    """``docs`` with one document of each class: the one with the smallest id.  Rows without an id stay."""
-    spare = near_duplicates(docs, **options).where("doc_id <> class_id").select("doc_id").distinct()
-    spare.write.parquet(path := scratch_path(docs.sparkSession, "spare"))
-    spare = docs.sparkSession.read.schema(spare.schema).parquet(path)
-    return docs.join(_looked_up(spare), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document of each class: the one with the smallest id.  Rows without an id stay.
+
+    Of rows that repeat both id and text one stays.  If an id stands for several
+    texts, all of them stay as long as one is the first of its class.
+    """
+    rows = near_duplicates(docs, **options).where("doc_id is not null").groupBy("doc_id")
+    ids = rows.agg(F.bool_and(F.col("doc_id") != F.col("class_id")).alias("spare"), (F.count("*") > 1).alias("repeated"))
+    ids = _stored(ids.where("spare or repeated"), "spare")
+    left = docs.join(_looked_up(ids.where("spare").select("doc_id")), "doc_id", "left_anti")
+    repeated = ids.where("repeated and not spare").select("doc_id")
+    if not repeated.isEmpty():
+        repeated = _looked_up(repeated)
+        once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        left = left.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return left.select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
