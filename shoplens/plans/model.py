@@ -71,8 +71,8 @@ def stratified_split(
     hashed = features.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
     ordered = number_rows(hashed, [F.col(label).asc(), F.col("_h").asc(), F.col(key).asc()], rn="_pos")
     spark = features.sparkSession
-    # One row per class: bounded by the number of classes.
-    classes = hashed.groupBy(label).agg(F.count(F.lit(1)).alias("n")).orderBy(label).collect()
+    # One row per class, counted on the numbered rows, which are already written.
+    classes = ordered.df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).orderBy(label).collect()
     rows, seen = [], 0
     for r in classes:
         rows.append((r[label], seen, int(test * r["n"] + 0.5)))
@@ -203,6 +203,16 @@ def load_pipeline(path: str) -> PipelineModel:
     return _LOADED[path]
 
 
+def _models(spark: SparkSession) -> str:
+    return f"{shared_dir(spark).rstrip('/')}/models"
+
+
+def newest_model(spark: SparkSession) -> str | None:
+    """Folder of the model that was trained and saved last, or None."""
+    marker = read_current(spark, f"{_models(spark)}/newest-{PIPELINE_LAYOUT}")
+    return None if marker is None else marker.first()["path"]
+
+
 @dataclass
 class TrainedModel:
     model: PipelineModel
@@ -213,9 +223,10 @@ class TrainedModel:
 def trained_model(spark: SparkSession, features: DataFrame, params: BoostParams = BoostParams()) -> TrainedModel:
     """Load the saved model for these features and parameters, or train and save it.
 
-    The split is saved next to the model so evaluation uses the same rows.
+    The split is saved next to the model so evaluation uses the same rows.  A
+    newly trained model becomes the one that ``newest_model`` finds.
     """
-    home = f"{shared_dir(spark).rstrip('/')}/models/churn-{_fingerprint(features, params)}"
+    home = f"{_models(spark)}/churn-{_fingerprint(features, params)}"
     marker = read_current(spark, f"{home}/done")
     if marker is not None:
         path = marker.collect()[0]["path"]
@@ -225,7 +236,9 @@ def trained_model(spark: SparkSession, features: DataFrame, params: BoostParams
     split.write.mode("errorifexists").parquet(f"{path}/split")
     model.write().save(f"{path}/pipeline")
     # The marker is written last: a run without one is never loaded.
-    write_run(spark.createDataFrame([(path,)], "path STRING"), f"{home}/done")
+    marker = spark.createDataFrame([(path,)], "path STRING").coalesce(1)
+    write_run(marker, f"{home}/done")
+    write_run(marker, f"{_models(spark)}/newest-{PIPELINE_LAYOUT}")
     return TrainedModel(load_pipeline(f"{path}/pipeline"), spark.read.parquet(f"{path}/split"), path)
 
 
@@ -318,11 +331,15 @@ def churn_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_batch_scoring(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Score every account's current features with the saved model (fill values and scaling included)."""
+    """Score every account's current features with a saved model (fill values and scaling included).
+
+    Without ``model_path`` this is the model that was trained last, whatever
+    features it was trained on; only if there is none is one trained first.
+    """
     shared_dir(spark)
     features = churn.features_from(spark, folder).checkpoint()
     if model_path is None:
-        model_path = trained_model(spark, features).path
+        model_path = newest_model(spark) or trained_model(spark, features).path
     model = load_pipeline(f"{model_path}/pipeline")
     return score(model, features).select("customer_id", "churn_probability", "churn_risk")
 

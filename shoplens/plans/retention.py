@@ -65,6 +65,16 @@ def prediction_rows(scored: DataFrame, digits: int = 4) -> DataFrame:
     )
 
 
+def with_predictions(features: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Feature rows of the accounts that a published table scores, with its ``churn_probability`` and ``churn_risk``.
+
+    Older scores on the feature rows are replaced.  Rows of the published
+    table that repeat an account must agree; they count once.
+    """
+    added = ("churn_probability", "churn_risk")
+    return features.drop(*added).join(predictions.select("customer_id", *added).distinct(), "customer_id")
+
+
 def risk_distribution(predictions: DataFrame) -> DataFrame:
     """Accounts per risk band (the no-band group kept as NULL) with each band's share."""
     total = predictions.agg(F.count(F.lit(1)).alias("_n"))

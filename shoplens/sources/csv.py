@@ -48,12 +48,18 @@ def csv_scan(
     return raw.select(*cols)
 
 
-def csv_scan_timestamps(spark: SparkSession, path: str, timestamp_columns: Sequence[str], **kwargs) -> DataFrame:
-    """Read CSV with inferred types and parse the named columns as timestamps without a time zone."""
-    df = csv_scan(spark, path, **kwargs)
-    return df.select(
-        *[F.col(c).cast("string").cast("timestamp_ntz").alias(c) if c in timestamp_columns else F.col(c) for c in df.columns]
-    )
+def csv_scan_timestamps(
+    spark: SparkSession, path: str, timestamp_columns: Sequence[str], schema: T.StructType | None = None, **kwargs
+) -> DataFrame:
+    """Read CSV and parse the named columns as timestamps without a time zone; other types are inferred if not given.
+
+    Timestamps are parsed from the text of the file, so the session's time
+    zone cannot move them.  Values that are none become NULL.
+    """
+    schema = schema or csv_scan(spark, path, **kwargs).schema
+    kinds = [T.TimestampNTZType() if f.name in timestamp_columns else f.dataType for f in schema.fields]
+    typed = T.StructType([T.StructField(f.name, kind) for f, kind in zip(schema.fields, kinds)])
+    return csv_scan(spark, path, typed, **kwargs)
 
 
 def csv_export(df: DataFrame, base: str, single_file: bool = False) -> str:

@@ -21,7 +21,10 @@ def jdbc_scan(
     upper: int | None = None,
     num_partitions: int = 8,
 ) -> DataFrame:
-    """Read a whole table, split over ``num_partitions`` range queries when a numeric column is given."""
+    """Read a whole table, split over ``num_partitions`` range queries when a numeric column is given.
+
+    A table without a key, such as an empty one, is read by one query.
+    """
     props = dict(properties or {})
     if partition_column is None:
         return spark.read.jdbc(url, table, properties=props)
@@ -30,6 +33,8 @@ def jdbc_scan(
             url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b", properties=props
         ).collect()[0]
         lower, upper = bounds["LO"] if "LO" in bounds else bounds[0], bounds["HI"] if "HI" in bounds else bounds[1]
+        if lower is None:
+            return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(
         url, table, column=partition_column, lowerBound=int(lower), upperBound=int(upper) + 1,
         numPartitions=num_partitions, properties=props,
