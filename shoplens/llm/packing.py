@@ -30,19 +30,27 @@ class Bm25:
     def __init__(self, documents: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
         self.n = len(documents)
         lengths = np.fromiter(map(len, documents), np.int64, self.n)
-        terms = np.concatenate(documents).astype(np.int64)
-        keys, tf = np.unique((np.repeat(np.arange(self.n), lengths) << 32) | terms, return_counts=True)
-        doc, term = keys >> 32, keys & 0xFFFFFFFF
-        _, term, df = np.unique(term, return_inverse=True, return_counts=True)
+        # Large arrays are narrow and go as soon as they have served: a task's memory is mostly theirs.
+        keys = np.repeat(np.arange(self.n) << 32, lengths)
+        keys |= np.concatenate(documents).astype(np.uint32)
+        keys.sort()
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        tf = np.diff(first, append=len(keys)).astype(np.int32)
+        keys = keys[first]
+        del first
+        doc, term = (keys >> 32).astype(np.int32), keys.astype(np.uint32)
+        del keys
+        df = np.bincount(term)
         idf = np.log((self.n - df + 0.5) / (df + 0.5))
         telling = idf[term] > 0  # a term in half of the documents or more tells nothing
         doc, term, tf = doc[telling], term[telling], tf[telling]
-        norm = k1 * (1 - b + b * lengths[doc] / lengths.mean())
-        weight = idf[term] * tf * (k1 + 1) / (tf + norm)
+        norm = k1 * (1 - b + b * lengths / lengths.mean())
+        weight = idf[term]
+        weight *= tf * (k1 + 1) / (tf + norm[doc])
+        self._terms, self._first = term, np.searchsorted(doc, np.arange(self.n + 1, dtype=np.int32))
         by_term = np.argsort(term, kind="stable")
-        self._terms, self._first = term, np.searchsorted(doc, np.arange(self.n + 1))
         self._doc, self._weight = doc[by_term], weight[by_term]
-        self._begin = np.searchsorted(term[by_term], np.arange(len(df) + 1))
+        self._begin = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(df)))])
 
     def scores(self, seed: int) -> np.ndarray:
         """BM25 score of every document for all terms of document ``seed``."""
@@ -179,8 +187,8 @@ def pack_documents(
                     packer.add(doc_ids[begin + k].as_py(), part)
                 if packer.held >= shard_tokens:
                     packer.pack(last=False)
-                    pa.default_memory_pool().release_unused()
                 yield from placed()
+            pa.default_memory_pool().release_unused()
         packer.pack(last=True)
         yield from placed()
         pa.default_memory_pool().release_unused()
