@@ -29,10 +29,12 @@ def jdbc_scan(
     if partition_column is None:
         return spark.read.jdbc(url, table, properties=props)
     if lower is None or upper is None:
-        bounds = spark.read.jdbc(
-            url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b", properties=props
-        ).collect()[0]
-        lower, upper = bounds["LO"] if "LO" in bounds else bounds[0], bounds["HI"] if "HI" in bounds else bounds[1]
+        # The column as the database spells it, quoted its way.
+        names = spark.read.jdbc(url, table, properties=props).columns
+        name = next((c for c in names if c.lower() == partition_column.lower()), partition_column)
+        name = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(name)
+        ends = f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {table}) b"
+        lower, upper = spark.read.jdbc(url, ends, properties=props).first()
         if lower is None:
             return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(

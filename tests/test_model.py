@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from shoplens.plans import churn, evaluation, model
+from shoplens.plans import churn, evaluation, model, retention
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +55,55 @@ def test_planted_signal_is_learned_and_model_round_trips(spark, planted, scratch
     assert a == b
 
 
+def test_holdout_metrics_by_hand(spark):
+    rows = [("train", 1, 0.9), ("train", 0, 0.2), ("train", 0, 0.7), ("test", 1, 0.8), ("test", 1, 0.4), ("test", 0, 0.1), ("test", 0, 0.6), ("test", 0, 0.3)]
+    scored = spark.createDataFrame([(f"c{i}", *r) for i, r in enumerate(rows)], "customer_id string, split string, churn int, churn_probability double")
+    got = {r["metric"]: r["value"] for r in model.holdout_metrics(scored).collect()}
+    want = {
+        "train_accuracy": 2 / 3, "test_accuracy": 3 / 5,
+        "precision_0": 2 / 3, "recall_0": 2 / 3, "f1_0": 2 / 3, "support_0": 3,
+        "precision_1": 1 / 2, "recall_1": 1 / 2, "f1_1": 1 / 2, "support_1": 2,
+        "macro_f1": 7 / 12, "weighted_f1": 3 / 5, "test_auc": 5 / 6,
+    }
+    assert got == pytest.approx(want, abs=1e-4)
+
+
+def test_batch_scoring_uses_the_newest_model(spark, planted, tiny, monkeypatch):
+    model.trained_model(spark, planted, model.BoostParams(rounds=2, max_depth=2))
+    newest = model.trained_model(spark, planted, model.BoostParams(rounds=3, max_depth=2))
+    assert model.newest_model(spark) == newest.path
+
+    def no_training(*_):
+        raise AssertionError("a saved model exists")
+
+    monkeypatch.setattr(model, "train", no_training)
+    features = churn.features_from(spark, tiny)
+    want = {r["customer_id"]: r["churn_probability"] for r in model.score(newest.model, features).collect()}
+    got = model.churn_batch_scoring(spark, tiny)
+    assert got.columns == ["customer_id", "churn_probability", "churn_risk"]
+    assert {r["customer_id"]: r["churn_probability"] for r in got.collect()} == want
+
+
+def test_published_scores_join_the_features(spark, planted):
+    published = planted.where("customer_id < 'c0010'").selectExpr("customer_id", "0.5D AS churn_probability", "'Medium' AS churn_risk", "frequency")
+    joined = retention.with_predictions(planted.withColumn("churn_risk", F.lit("old")), published.union(published.limit(3)))
+    assert joined.count() == 10 and set(joined.columns) == {*planted.columns, "churn_probability", "churn_risk"}
+    assert {r["churn_risk"] for r in joined.collect()} == {"Medium"}
+
+
+def test_cross_validation_marks_the_best_setting(spark, planted):
+    rows = model.cross_validate(planted, depths=(2,), rounds=(1, 4), k=2, parallelism=4).collect()
+    assert [(r["max_depth"], r["rounds"]) for r in rows] == [(2, 1), (2, 4)]
+    best = max(rows, key=lambda r: (r["mean_auc"], -r["rounds"]))
+    assert [r["chosen"] for r in rows] == [r is best for r in rows] and best["mean_auc"] > 0.8
+
+
+def test_models_are_compared_on_one_split(spark, planted):
+    rows = model.compare_models(planted, model.BoostParams(rounds=3, max_depth=2)).collect()
+    assert [r["model"] for r in rows] == ["logistic_regression", "random_forest", "boosted_trees"]
+    assert all(r["test_auc"] > 0.8 and r["test_accuracy"] > 0.7 for r in rows)
+
+
 def test_scaled_inputs_have_training_mean_zero(spark, planted):
     split = model.stratified_split(planted)
     scaled = model.scaled_features(planted, split).where("split = 'train'")

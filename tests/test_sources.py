@@ -45,6 +45,33 @@ def test_jdbc_overwrite_and_partitioned_read(spark):
     assert count == 10 and jdbc.jdbc_scan(spark, url, "T1", properties=props).count() == 3
 
 
+def test_empty_database_table_is_read_in_one_part(spark):
+    url = f"jdbc:derby:memory:db{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    jdbc.table_overwrite(spark.createDataFrame([], "id int, name string"), url, "NONE_YET", properties=props)
+    back = jdbc.jdbc_scan(spark, url, "NONE_YET", properties=props, partition_column="id")
+    assert back.columns == ["id", "name"] and back.count() == 0
+    jdbc.table_overwrite(spark.createDataFrame([(3, "a"), (9, "b")], "id int, name string"), url, "FEW", properties=props)
+    back = jdbc.jdbc_scan(spark, url, "FEW", properties=props, partition_column="id", num_partitions=2)
+    assert sorted(r["id"] for r in back.collect()) == [3, 9]
+
+
+def test_timestamps_are_those_of_the_file_in_any_time_zone(spark, scratch):
+    path = os.path.join(scratch, "orders.csv")
+    # made-up orders: one in the hour that clocks skip in Berlin, one without a time, one that is no date
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("order_id,bought,items\na,2023-03-26 02:30:00,1\nb,2023-03-27,2\nc,soon,3\nd,,4\n")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        df = csv.csv_scan_timestamps(spark, path, ["bought"])
+        got = {r["order_id"]: r["bought"] for r in df.select("order_id", df.bought.cast("string").alias("bought")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert dict(df.dtypes) == {"order_id": "string", "bought": "timestamp_ntz", "items": "int"}
+    assert got == {"a": "2023-03-26 02:30:00", "b": "2023-03-27 00:00:00", "c": None, "d": None}
+
+
 def test_views_give_the_sql_surface(spark, tiny):
     from shoplens.sources.tables import register_views
 
