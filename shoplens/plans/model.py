@@ -7,7 +7,12 @@ training split's means and population deviations, weight positives by
 negatives / positives, and fit 200 boosted trees of depth 6 with rate 0.1 and
 0.8 row and feature sampling.
 
-The fitted stages (fill values, scaling, trees) are saved together as one
+A tree tells at most 32 ranges of an input apart.  Training rows are therefore
+put into these ranges first, and rows with equal ranges and label are learned
+from together, as one row with their summed weight.  So the 200 rounds, each
+of which reads all training rows, read far fewer rows than there are accounts.
+
+The fitted stages (fill values, scaling, ranges, trees) are saved together as one
 Spark ML ``PipelineModel`` in the shared folder, keyed by a fingerprint of
 the feature rows and the parameters, so evaluation, importance and batch
 scoring reuse the same trained model instead of refitting it.
@@ -16,14 +21,17 @@ scoring reuse the same trained model instead of refitting it.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
+from collections import Counter
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import Bucketizer, Imputer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +46,14 @@ INPUTS = churn.MODEL_INPUTS
 AS_DOUBLE = tuple(f"{c}_input" for c in INPUTS)
 FILLED = tuple(f"{c}_filled" for c in INPUTS)
 SCALED = tuple(f"{c}_scaled" for c in INPUTS)
+RANGES = tuple(f"{c}_range" for c in INPUTS)
+# As many ranges of an input as Spark's tree learners tell apart (their maxBins).
+MAX_RANGES = 32
+# Equal training rows are learned from in pieces of at most this share of all rows, so that row sampling stays fine-grained.
+PIECES = 20_000
+ROWS_PER_TASK = 50_000
 # Bumped whenever the saved pipeline's stages change, so older saved models are not reused.
-PIPELINE_LAYOUT = 2
+PIPELINE_LAYOUT = 3
 
 
 @dataclass(frozen=True)
@@ -143,12 +157,61 @@ def scaled_features(features: DataFrame, split: DataFrame) -> DataFrame:
     return out.select("customer_id", "churn", "split", *[F.col(s).alias(c) for s, c in zip(SCALED, INPUTS)])
 
 
+# ---------------------------------------------------------------- ranges and equal rows
+
+
+def range_limits(sample: Sequence[float], most: int = MAX_RANGES) -> list[float]:
+    """Limits between at most ``most`` ranges of an input, given evenly spaced quantiles of it.
+
+    Few distinct values get a range each.  Otherwise the ranges hold about
+    equally many rows, apart from common values, which fill a range alone.
+    """
+    counts = Counter(sample)
+    each, limits, rows, left, ranges = len(counts) <= most, set(), 0, len(sample), most
+    for value, following in pairwise(sorted(counts)):
+        rows += counts[value]
+        if each or (ranges > 1 and rows * ranges >= left):
+            limits.add((value + following) / 2)
+            left, rows, ranges = left - rows, 0, ranges - 1
+    return sorted(limits)
+
+
+def fit_tree_inputs(features: DataFrame, split: DataFrame) -> PipelineModel:
+    """``fit_preparation``, followed by the ranges of the scaled inputs as the vector ``ranges``."""
+    prep = fit_preparation(features, split)
+    train = prep.transform(split.where(F.col("split") == F.lit("train")))
+    levels = [i / 1000 for i in range(1001)]
+    quantiles = train.agg(*[F.percentile_approx(c, levels).alias(c) for c in SCALED]).collect()[0]
+    # A constant input has no limits, but the stage needs one.
+    limits = [[-math.inf, *(range_limits(quantiles[c] or []) or [0.0]), math.inf] for c in SCALED]
+    ranges = Bucketizer(splitsArray=limits, inputCols=list(SCALED), outputCols=list(RANGES))
+    return PipelineModel(stages=[*prep.stages, ranges, VectorAssembler(inputCols=list(RANGES), outputCol="ranges")])
+
+
+def equal_rows(rows: DataFrame, *keys: str) -> DataFrame:
+    """Training rows for trees: those with the same ranges, label (and ``keys``) as one row with their summed weight.
+
+    Very common rows stay in several pieces, because each round of boosting
+    leaves a random fifth of the rows out.  Up to ``PIECES`` rows all stay
+    single.
+    """
+    groups = rows.groupBy(*keys, "label", "weight", *RANGES).count().checkpoint(eager=True)
+    total = groups.agg(F.sum("count")).collect()[0][0] or 0
+    pieces = F.ceil(F.col("count") / F.lit(max(1, math.ceil(total / PIECES))))
+    n = groups.agg(F.sum(pieces)).collect()[0][0] or 0
+    # Trees are learned in a long chain of short jobs, which many small tasks would slow down.
+    split = groups.coalesce(max(1, math.ceil(n / ROWS_PER_TASK))).sortWithinPartitions(*keys, "label", *RANGES)
+    split = split.withColumn("weight", F.col("weight") * F.col("count") / pieces)
+    split = split.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces.cast("int"))))
+    return VectorAssembler(inputCols=list(RANGES), outputCol="ranges").transform(split).select(*keys, "label", "weight", "ranges")
+
+
 # ---------------------------------------------------------------- training and scoring
 
 
 def boosted_trees(params: BoostParams) -> GBTClassifier:
     return GBTClassifier(
-        featuresCol="features",
+        featuresCol="ranges",
         labelCol="label",
         weightCol="weight",
         maxIter=params.rounds,
@@ -166,12 +229,12 @@ def _training_rows(prepared: DataFrame) -> DataFrame:
 
 
 def train(features: DataFrame, params: BoostParams = BoostParams()) -> tuple[PipelineModel, DataFrame]:
-    """Fit the churn model; returns the full pipeline (fill, scale, trees) and the split rows."""
+    """Fit the churn model; returns the full pipeline (fill, scale, ranges, trees) and the split rows."""
     shared_dir(features.sparkSession)
     split = stratified_split(features, test=params.test_fraction, seed=params.seed).checkpoint(eager=True)
-    prep = fit_preparation(features, split)
+    prep = fit_tree_inputs(features, split)
     rows = _training_rows(prep.transform(with_weights(split))).where(F.col("split") == F.lit("train"))
-    trees = boosted_trees(params).fit(rows)
+    trees = boosted_trees(params).fit(equal_rows(rows))
     return PipelineModel(stages=[*prep.stages, trees]), split
 
 
@@ -360,9 +423,22 @@ def stratified_folds(train_rows: DataFrame, k: int = 3, seed: int = 7, label: st
     return ordered.df.select(*train_rows.columns, F.pmod(F.col("_pos"), F.lit(k)).cast("int").alias("fold"))
 
 
-def _auc_of(model, rows: DataFrame) -> float:
-    scored = model.transform(rows).select("churn", vector_to_array("probability")[1].alias("p"))
-    return evaluation.roc_auc(scored, score="p").collect()[0]["auc"]
+def margin_after(model: GBTClassificationModel, rows: DataFrame, rounds: int) -> DataFrame:
+    """``churn`` and the ``margin`` that the first ``rounds`` trees give; the probability rises with it.
+
+    Boosting only ever adds trees, so these are the trees of a shorter training.
+    """
+    if rounds == model.getNumTrees:
+        return model.transform(rows).select("churn", vector_to_array("rawPrediction")[1].alias("margin"))
+    scored, names = rows.select("churn", "ranges"), [f"tree{i}" for i in range(rounds)]
+    for name, tree in zip(names, model.trees):
+        scored = tree.setFeaturesCol("ranges").setPredictionCol(name).transform(scored)
+    terms = F.array(*[F.col(name) * F.lit(weight) for name, weight in zip(names, model.treeWeights)])
+    return scored.select("churn", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("margin"))
+
+
+def _auc_after(model: GBTClassificationModel, rows: DataFrame, rounds: int) -> float:
+    return evaluation.roc_auc(margin_after(model, rows, rounds), score="margin").collect()[0]["auc"]
 
 
 def cross_validate(
@@ -374,27 +450,31 @@ def cross_validate(
 ) -> DataFrame:
     """Mean validation AUC over k stratified folds of the training rows for each (depth, rounds).
 
-    Fits run concurrently as separate Spark jobs.  ``chosen`` marks the best
-    mean AUC (ties: smaller depth, then fewer rounds).
+    One fit per depth and fold serves every number of rounds.  Fits run
+    concurrently as separate Spark jobs.  ``chosen`` marks the best mean AUC
+    (ties: smaller depth, then fewer rounds).
     """
     spark = features.sparkSession
     shared_dir(spark)
     split = stratified_split(features)
-    prep = fit_preparation(features, split)
+    prep = fit_tree_inputs(features, split)
     train_rows = _training_rows(prep.transform(with_weights(split))).where(F.col("split") == F.lit("train"))
     folded = stratified_folds(train_rows, k).checkpoint(eager=True)
-    tasks = [(d, r, f) for d in depths for r in rounds for f in range(k)]
+    examples = equal_rows(folded, "fold").checkpoint(eager=True)
+    # The deepest trees take longest, so they start first.
+    tasks = [(d, f) for d in sorted(depths, reverse=True) for f in range(k)]
 
     def run(task):
-        depth, n_rounds, fold = task
-        est = boosted_trees(BoostParams(rounds=n_rounds, max_depth=depth))
-        model = est.fit(folded.where(F.col("fold") != F.lit(fold)))
-        return depth, n_rounds, _auc_of(model, folded.where(F.col("fold") == F.lit(fold)))
+        depth, fold = task
+        est = boosted_trees(BoostParams(rounds=max(rounds), max_depth=depth))
+        model = est.fit(examples.where(F.col("fold") != F.lit(fold)))
+        validation = folded.where(F.col("fold") == F.lit(fold))
+        return [(depth, r, _auc_after(model, validation, r)) for r in rounds]
 
     # Each boosted-tree fit is a long chain of small Spark jobs; running several at once keeps
     # the executors busy between the jobs of any one fit.
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        results = list(pool.map(run, tasks))
+        results = [result for fit in pool.map(run, tasks) for result in fit]
     means: dict[tuple[int, int], list[float]] = {}
     for depth, n_rounds, auc in results:
         means.setdefault((depth, n_rounds), []).append(auc if auc is not None else float("nan"))
@@ -412,7 +492,7 @@ def compare_models(features: DataFrame, params: BoostParams = BoostParams(), tra
     """Test accuracy and AUC of logistic regression, random forest and the boosted trees on one split."""
     spark = features.sparkSession
     split = trained.split if trained is not None else stratified_split(features)
-    prep = fit_preparation(features, split)
+    prep = PipelineModel(stages=trained.model.stages[:-1]) if trained is not None else fit_tree_inputs(features, split)
     rows = _training_rows(prep.transform(with_weights(split))).checkpoint(eager=True)
     train_rows = rows.where(F.col("split") == F.lit("train"))
     test_rows = rows.where(F.col("split") == F.lit("test"))
@@ -424,6 +504,10 @@ def compare_models(features: DataFrame, params: BoostParams = BoostParams(), tra
     }
     if trained is None:
         candidates["boosted_trees"] = boosted_trees(params)
+    tree_rows = equal_rows(train_rows)
+
+    def fit(estimator):
+        return estimator.fit(tree_rows if isinstance(estimator, GBTClassifier) else train_rows)
 
     def evaluate(name_and_model):
         name, fitted = name_and_model
@@ -435,7 +519,7 @@ def compare_models(features: DataFrame, params: BoostParams = BoostParams(), tra
 
     # The fits are independent Spark jobs; run them side by side.
     with ThreadPoolExecutor(max_workers=3) as pool:
-        fitted = dict(zip(candidates, pool.map(lambda est: est.fit(train_rows), candidates.values())))
+        fitted = dict(zip(candidates, pool.map(fit, candidates.values())))
         if trained is not None:
             fitted["boosted_trees"] = trained.model.stages[-1]
         order = ("logistic_regression", "random_forest", "boosted_trees")

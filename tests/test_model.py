@@ -98,6 +98,20 @@ def test_cross_validation_marks_the_best_setting(spark, planted):
     assert [r["chosen"] for r in rows] == [r is best for r in rows] and best["mean_auc"] > 0.8
 
 
+def test_one_fit_serves_every_number_of_rounds(spark, planted, monkeypatch):
+    settings, original = [], model.boosted_trees
+    monkeypatch.setattr(model, "boosted_trees", lambda params: settings.append(params.rounds) or original(params))
+    model.cross_validate(planted, depths=(1, 2), rounds=(1, 3), k=2)
+    assert settings == [3] * 4
+
+
+def test_first_trees_are_those_of_a_shorter_training(spark, planted):
+    (long, split), (short, _) = (model.train(planted, model.BoostParams(rounds=n, max_depth=3)) for n in (5, 2))
+    rows = PipelineModel(stages=long.stages[:-1]).transform(split)
+    first, whole = (sorted(r["margin"] for r in model.margin_after(m.stages[-1], rows, 2).collect()) for m in (long, short))
+    assert first == pytest.approx(whole, abs=1e-12) and len(set(first)) > 4
+
+
 def test_models_are_compared_on_one_split(spark, planted):
     rows = model.compare_models(planted, model.BoostParams(rounds=3, max_depth=2)).collect()
     assert [r["model"] for r in rows] == ["logistic_regression", "random_forest", "boosted_trees"]
@@ -117,3 +131,22 @@ def test_split_is_disjoint_and_complete(spark, planted):
     assert split.count() == planted.count()
     assert split.select("customer_id").distinct().count() == planted.count()
     assert {r["split"] for r in split.select("split").distinct().collect()} == {"train", "test"}
+
+
+def test_trees_learn_equal_rows_together(spark, monkeypatch):
+    """Made-up rows: 900 of one kind, 90 of another and 10 single ones."""
+    kind = F.when(F.col("id") < 900, -1).when(F.col("id") < 990, -2).otherwise(F.col("id")).cast("double")
+    rows = spark.range(1000).select(F.lit(1.0).alias("label"), F.lit(0.5).alias("weight"), *[kind.alias(c) for c in model.RANGES])
+    assert model.equal_rows(rows).count() == 1000
+    monkeypatch.setattr(model, "PIECES", 20)
+    found = [(r["ranges"][0], r["weight"]) for r in model.equal_rows(rows).collect()]
+    assert len(found) == 18 + 2 + 10 and sum(w for _, w in found) == pytest.approx(500)
+    assert max(w for _, w in found) <= 25 and sum(w for k, w in found if k == -1) == pytest.approx(450)
+
+
+def test_ranges_of_an_input():
+    assert model.range_limits([1, 1, 1, 2, 5]) == [1.5, 3.5]
+    assert model.range_limits([7, 7]) == []
+    # one value holds half of the rows, and the others still share the remaining ranges
+    limits = model.range_limits([0] * 500 + list(range(1, 501)))
+    assert len(limits) == 31 and limits[0] == 0.5 and max(b - a for a, b in zip(limits, limits[1:])) <= 18
