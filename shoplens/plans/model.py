@@ -499,7 +499,7 @@ def compare_models(features: DataFrame, params: BoostParams = BoostParams(), tra
     candidates = {
         "logistic_regression": LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=100),
         "random_forest": RandomForestClassifier(
-            featuresCol="features", labelCol="label", weightCol="weight", numTrees=100, maxDepth=6, seed=params.seed
+            featuresCol="ranges", labelCol="label", weightCol="weight", numTrees=100, maxDepth=6, seed=params.seed
         ),
     }
     if trained is None:
@@ -507,7 +507,7 @@ def compare_models(features: DataFrame, params: BoostParams = BoostParams(), tra
     tree_rows = equal_rows(train_rows)
 
     def fit(estimator):
-        return estimator.fit(tree_rows if isinstance(estimator, GBTClassifier) else train_rows)
+        return estimator.fit(train_rows if isinstance(estimator, LogisticRegression) else tree_rows)
 
     def evaluate(name_and_model):
         name, fitted = name_and_model
