@@ -53,7 +53,7 @@ MAX_RANGES = 32
 PIECES = 20_000
 ROWS_PER_TASK = 50_000
 # Bumped whenever the saved pipeline's stages change, so older saved models are not reused.
-PIPELINE_LAYOUT = 3
+PIPELINE_LAYOUT = 4
 
 
 @dataclass(frozen=True)
@@ -195,7 +195,10 @@ def equal_rows(rows: DataFrame, *keys: str) -> DataFrame:
     leaves a random fifth of the rows out.  Up to ``PIECES`` rows all stay
     single.
     """
-    groups = rows.groupBy(*keys, "label", "weight", *RANGES).count().checkpoint(eager=True)
+    # The cast drops the column's note that ranges are categories. Trees would follow it and look up sets of
+    # ranges instead of comparing with a limit, which is many times slower and ignores the order of the ranges.
+    ranges = [F.col(c).cast("int").alias(c) for c in RANGES]
+    groups = rows.select(*keys, "label", "weight", *ranges).groupBy(*keys, "label", "weight", *RANGES).count().checkpoint(eager=True)
     total = groups.agg(F.sum("count")).collect()[0][0] or 0
     pieces = F.ceil(F.col("count") / F.lit(max(1, math.ceil(total / PIECES))))
     n = groups.agg(F.sum(pieces)).collect()[0][0] or 0

@@ -150,3 +150,10 @@ def test_ranges_of_an_input():
     # one value holds half of the rows, and the others still share the remaining ranges
     limits = model.range_limits([0] * 500 + list(range(1, 501)))
     assert len(limits) == 31 and limits[0] == 0.5 and max(b - a for a, b in zip(limits, limits[1:])) <= 18
+
+
+def test_trees_split_inputs_at_limits(spark, planted):
+    """Ranges are ordered, so every split compares with a limit and none picks a set of ranges."""
+    fitted, _ = model.train(planted, model.BoostParams(rounds=3, max_depth=3))
+    rules = fitted.stages[-1].toDebugString
+    assert "<=" in rules and " in {" not in rules
